@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from streamfold.functions.text import first_line
 
 APP_LINE = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) (\S+) (.*)$"
-SYSLOG_LINE = r"^([A-Z][a-z]{2}) +(\d{1,2}) (\d{2}:\d{2}:\d{2}) (\S+) ([^\s\[]+)\[(\d+)\]: (.*)$"
+SYSLOG_LINE = r"^([A-Z][a-z]{2}) (\d{2}) (\d{2}:\d{2}:\d{2}) (\S+) ([^\s\[]+)\[(\d+)\]: (.*)$"
 ACCESS_LINE = (r'^(\S+) - - \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) \+0000\] '
                r'"(\S+ \S+ \S+)" (\d{3}) (\d+|-)$')
 # Shipper message head: date and time, a space, then the level word.
-SHIPPED_HEAD = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) ([A-Za-z]+)\b"
+SHIPPED_HEAD = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) ([A-Za-z]+)(\s|$)"
 
 
 def extract_fields(message: Column, year_source: Column) -> dict[str, Column]:
@@ -29,7 +29,7 @@ def extract_fields(message: Column, year_source: Column) -> dict[str, Column]:
     year = F.substring(year_source, 1, 4)
     sys_text = F.concat_ws(" ", year, F.regexp_extract(line, SYSLOG_LINE, 1),
                            F.regexp_extract(line, SYSLOG_LINE, 2), F.regexp_extract(line, SYSLOG_LINE, 3))
-    sys_time = F.try_to_timestamp(sys_text, F.lit("yyyy MMM d HH:mm:ss"))
+    sys_time = F.try_to_timestamp(sys_text, F.lit("yyyy MMM dd HH:mm:ss"))
     acc_time = F.try_to_timestamp(F.regexp_extract(line, ACCESS_LINE, 2), F.lit("dd/MMM/yyyy:HH:mm:ss"))
     return {
         "layout": (F.when(is_app, "app").when(is_syslog, "syslog").when(is_access, "access")
