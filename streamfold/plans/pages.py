@@ -94,6 +94,10 @@ def deduped_page_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_minute_stats(dedup_page_events_of(_pages(spark, data_dir)))
 
 
+DEDUPED_PAGE_VIEW_STATS_SQL = PAGE_VIEW_STATS_SQL.replace(
+    "FROM page_access WHERE", f"FROM ({DEDUP_PAGE_EVENTS_SQL}) WHERE")
+
+
 def dedup_bloom_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop page events whose id was probably seen earlier in arrival order (0.1% FPP)."""
     pages = _pages(spark, data_dir)
