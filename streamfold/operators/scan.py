@@ -69,3 +69,54 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
         combined = F.least(F.col("__local"), F.col("__prior"))
     return (joined.withColumn(out, combined)
             .drop("__chunk", "__value", "__local", "__prior", "__prior_chunk", *renamed.values()))
+
+
+def neighbor_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+                 cols: Sequence[str], direction: str = "previous", prefix: str = "prev_") -> DataFrame:
+    """Add the ``cols`` of the previous (or next) row per key in ``order``, as ``prefix + col``.
+
+    The same cut into chunks as ``running_aggregate``: ``lag``/``lead``
+    inside each (key, chunk), and for a chunk's first (or last) row the
+    nearest row of the neighbouring non-empty chunk, taken from a table with
+    one row per chunk. ``order`` is ascending column names that identify a
+    row within its key; ``chunk`` never decreases along ``order``.
+    """
+    keys = list(keys)
+    rec = F.struct(*[F.col(c).alias(c) for c in cols])
+    order_key = F.struct(*[F.col(c) for c in order])
+    d = df.withColumn("__chunk", chunk)
+    w_local = Window.partitionBy(*keys, "__chunk").orderBy(*order)
+    if direction == "previous":
+        d = d.withColumn("__near", F.lag(rec).over(w_local))
+        edge = F.max_by(rec, order_key)
+        step = F.lag
+    else:
+        d = d.withColumn("__near", F.lead(rec).over(w_local))
+        edge = F.min_by(rec, order_key)
+        step = F.lead
+    edges = d.groupBy(*keys, "__chunk").agg(edge.alias("__edge"))
+    renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
+    w_chunks = Window.partitionBy(*keys).orderBy("__chunk")
+    carry = edges.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col("__chunk").alias("__carry_chunk"),
+                         step("__edge").over(w_chunks).alias("__carry"))
+    cond = [d[k].eqNullSafe(carry[renamed[k]]) for k in keys]
+    cond.append(d["__chunk"] == carry["__carry_chunk"])
+    joined = d.join(carry, on=cond, how="left")
+    near = F.coalesce(F.col("__near"), F.col("__carry"))
+    return joined.select(*df.columns, *[near[c].alias(prefix + c) for c in cols])
+
+
+def first_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """Flag ``out`` on the first row of each group in ``order`` (ascending names that identify a row).
+
+    A grouped ``min`` with partial aggregation finds each group's first row,
+    and a join marks it, so a hot group does not gather in one task.
+    """
+    group = list(group)
+    order_key = F.struct(*[F.col(c) for c in order])
+    renamed = {k: f"__group{i}" for i, k in enumerate(group)}
+    firsts = df.groupBy(*group).agg(F.min(order_key).alias("__first"))
+    firsts = firsts.select(*[F.col(k).alias(renamed[k]) for k in group], "__first")
+    cond = [df[k].eqNullSafe(firsts[renamed[k]]) for k in group]
+    joined = df.join(firsts, on=cond, how="left")
+    return joined.select(*df.columns, (order_key == F.col("__first")).alias(out))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.logs import SHIPPED_HEAD, extract_fields, level_in, triage_filter
 from streamfold.functions.text import fold_lines, is_blank, last_token, word_tokens
 from streamfold.functions.times import parse_times
+from streamfold.operators.scan import neighbor_row, running_aggregate
 from streamfold.operators.windows import event_time, tumbling
 from streamfold.sources.tables import read_table
 
@@ -284,14 +285,18 @@ def error_bursts_of(logs: DataFrame, span_ms: int = 60_000, threshold: int = 10)
 
     The first error opens ``[t0, t0 + span)``; the next error at or after its
     end opens a new span. Errors more than a span apart always open a new span,
-    so the ordered errors are first cut at such gaps (one ``lag``), and only the
-    runs between gaps are folded, each as one sorted array.
+    so the ordered errors are first cut at such gaps, and only the runs between
+    gaps are folded, each as one sorted array. The cut and the run numbers are
+    chunked scans per service and hour, so a busy service spreads over tasks;
+    only a run of errors that never pauses for a whole span is one array.
     """
     errors = logs.filter(level_in(F.col("level"), *ERROR_LEVELS)).select("service_name", "timestamp", "log_id")
-    w = Window.partitionBy("service_name").orderBy("timestamp", "log_id")
-    cut = F.coalesce(F.col("timestamp") - F.lag("timestamp").over(w) >= span_ms, F.lit(True))
-    runs = (errors.withColumn("__cut", cut.cast("int"))
-            .withColumn("__run", F.sum("__cut").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    order = ["timestamp", "log_id"]
+    hour = F.floor(F.col("timestamp") / 3_600_000)
+    d = neighbor_row(errors, ["service_name"], order, hour, ["timestamp"], "previous", "__prev_")
+    cut = F.coalesce(F.col("timestamp") - F.col("__prev_timestamp") >= span_ms, F.lit(True))
+    runs = running_aggregate(d.withColumn("__cut", cut.cast("int")), ["service_name"], order, F.col("__cut"),
+                             "__run", agg="sum", chunk=hour)
     grouped = runs.groupBy("service_name", "__run").agg(
         F.array_sort(F.collect_list(F.struct(F.col("timestamp").alias("t"), F.col("log_id")))).alias("__rows"))
     fold = F.expr(
@@ -349,13 +354,6 @@ def triage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage(read_table(spark, data_dir, "cluster_logs")).drop("tags")
 
 
-TRIAGE_LOGS_SQL = """
-SELECT id, source, timestamp AS log_ms, epoch_ms(timestamp - timestamp % 1000) AS log_time, content,
-       tags.level AS level, tags.container_type AS container_type, tags.class_name AS class_name
-FROM cluster_logs
-WHERE coalesce(tags.level IN ('WARN', 'ERROR'), false) OR coalesce(tags.container_type = 'jobmanager', false)
-  AND true
-"""
 TRIAGE_LOGS_SQL = """
 SELECT id, source, timestamp AS log_ms, epoch_ms(timestamp - timestamp % 1000) AS log_time, content,
        tags.level AS level, tags.container_type AS container_type, tags.class_name AS class_name

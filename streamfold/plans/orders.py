@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamfold.functions.json import ORDER_FIELDS, decode_object, register_json_value
+from streamfold.functions.json import ORDER_FIELDS, decode_columns, register_json_value
 from streamfold.operators.joins import window_join
 from streamfold.operators.windows import distinct_count, event_time, tumbling
 from streamfold.session import scratch_dir
-from streamfold.sources.tables import read_table
+from streamfold.sources.tables import read_table, spread_for_cpu
 
 DECODE_FIELDS = tuple(f for f in ORDER_FIELDS
                       if f[1] not in ("product_id", "product_name", "payment_method"))
@@ -24,11 +24,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_messages(messages: DataFrame, fields=DECODE_FIELDS) -> DataFrame:
     """Typed order rows; undecodable text goes whole to ``corrupt_record``."""
-    values, bad = decode_object(F.col("value"), fields)
-    return messages.select(
+    d = decode_columns(spread_for_cpu(messages.select("kafka_partition", "kafka_offset", "message_key", "value")),
+                       "value", fields, "__bad")
+    return d.select(
         "kafka_partition", "kafka_offset", "message_key",
-        *[F.when(~bad, values[name]).alias(name) for _, name, _ in fields],
-        F.when(bad, F.col("value")).alias("corrupt_record"))
+        *[F.when(~F.col("__bad"), F.col(name)).alias(name) for _, name, _ in fields],
+        F.when(F.col("__bad"), F.col("value")).alias("corrupt_record"))
 
 
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +62,18 @@ def clean(messages: DataFrame) -> DataFrame:
     ``invalid_amount`` (missing, null or negative). Clean rows get province
     ``unknown`` when null or empty and payment method ``OTHER`` when null.
     """
-    values, bad = decode_object(F.col("value"), ORDER_FIELDS)
+    decoded = decode_columns(spread_for_cpu(messages.select("kafka_partition", "kafka_offset", "value")), "value",
+                             ORDER_FIELDS, "__bad")
+    values = {c: F.col(c) for c in ORDER_COLUMNS}
     oid, amount = values["order_id"], values["total_amount"]
-    reason = (F.when(bad, "parse_error")
+    reason = (F.when(F.col("__bad"), "parse_error")
               .when(oid.isNull() | (oid == ""), "missing_order_id")
               .when(amount.isNull() | (amount < 0), "invalid_amount"))
     filled = dict(values)
     filled["province"] = F.when(values["province"].isNull() | (values["province"] == ""), "unknown") \
         .otherwise(values["province"])
     filled["payment_method"] = F.coalesce(values["payment_method"], F.lit("OTHER"))
-    decoded = messages.withColumn("reason", reason)
+    decoded = decoded.withColumn("reason", reason)
     is_clean = F.col("reason").isNull()
     return decoded.select(
         "kafka_partition", "kafka_offset",

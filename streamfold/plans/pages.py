@@ -203,6 +203,13 @@ def daily_visitor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select(key.alias("key"), F.col("user_id").alias("member")).distinct()
 
 
+DAILY_VISITOR_SETS_SQL = """
+SELECT DISTINCT 'uv:' || strftime(make_timestamp(timestamp * 1000), '%Y%m%d') || ':' || page_url AS key,
+       user_id AS member
+FROM page_access WHERE page_url IS NOT NULL AND user_id IS NOT NULL
+"""
+
+
 def daily_uv_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Distinct visitors per UTC day and URL from HyperLogLog sketches.
 

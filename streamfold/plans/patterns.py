@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.operators.joins import semi_join
+from streamfold.operators.scan import first_in_group, neighbor_row, running_aggregate
 from streamfold.operators.sequences import (match_followed_by, match_followed_by_any, match_next,
                                             match_timeouts, with_first_later, with_following_within)
 from streamfold.operators.windows import count_window, distinct_count, event_time, tumbling
@@ -14,6 +15,7 @@ from streamfold.sources.tables import read_table
 PAGE_ORDER = ["timestamp", "kafka_partition", "kafka_offset"]
 TXN_ORDER = ["timestamp", "transaction_id"]
 MINUTE_MS = 60_000
+HOUR_MS = 3_600_000
 
 
 def _user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,15 +240,21 @@ LATERAL (SELECT f.in_time AND coalesce(bl.n, 0) >= 3 AS is_fraud)
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score payments 0..100 from amount against the running mean, the gap and a new city."""
+    """Score payments 0..100 from amount against the running mean, the gap and a new city.
+
+    Per user, in (time, id) order: the count and mean so far (this payment
+    included), the time since the previous payment and whether the city is
+    new. All four are computed per user and hour with the chunked running
+    scans, so a user with a large share of the payments spreads over tasks.
+    """
     pays = _payments(spark, data_dir).withColumn("__city", F.coalesce("city", F.lit("unknown")))
-    w = Window.partitionBy("user_id").orderBy(*TXN_ORDER)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_city = Window.partitionBy("user_id", "__city").orderBy(*TXN_ORDER)
-    d = (pays.withColumn("__n", F.row_number().over(w))
-         .withColumn("__mean", F.avg("amount").over(running))
-         .withColumn("__gap", F.col("timestamp") - F.lag("timestamp").over(w))
-         .withColumn("__new_city", F.row_number().over(w_city) == 1))
+    hour = F.floor(F.col("timestamp") / HOUR_MS)
+    d = running_aggregate(pays, ["user_id"], TXN_ORDER, F.lit(1), "__n", agg="sum", chunk=hour)
+    d = running_aggregate(d, ["user_id"], TXN_ORDER, F.col("amount"), "__sum", agg="sum", chunk=hour)
+    d = neighbor_row(d, ["user_id"], TXN_ORDER, hour, ["timestamp"], "previous", "__prev_")
+    d = first_in_group(d, ["user_id", "__city"], TXN_ORDER, "__new_city")
+    d = (d.withColumn("__mean", F.col("__sum") / F.col("__n"))
+         .withColumn("__gap", F.col("timestamp") - F.col("__prev_timestamp")))
     a = F.when(F.col("__n") > 1, F.least(F.lit(40.0), 20.0 * (F.col("amount") / F.greatest("__mean", F.lit(1.0)) - 1)))\
         .otherwise(0.0)
     b = F.when(F.col("__gap") < 60000, 30.0).when(F.col("__gap") < 300000, 15.0).otherwise(0.0)

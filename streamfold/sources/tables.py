@@ -65,3 +65,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
     return reader.parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch frame over all cores before CPU-heavy row work, only when its scan is narrower.
+
+    A large input already arrives in many splits and is returned as it is;
+    a table stored as one file or row group would otherwise be decoded by a
+    single task. Streaming frames are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
