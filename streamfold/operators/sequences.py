@@ -24,36 +24,82 @@ def _row(cols: Sequence[str]) -> Column:
 
 
 def with_next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  carry: Sequence[str], out: str = "__next") -> DataFrame:
-    """Add the next row of the key (strict contiguity) as a struct of ``carry``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(out, F.lead(_row(carry)).over(w))
+                  carry: Sequence[str], out: str = "__next", chunk: Column | None = None) -> DataFrame:
+    """Add the next row of the key (strict contiguity) as a struct of ``carry``.
+
+    With ``chunk`` (a column that never decreases along ``order``, such as
+    the hour), the lookup runs per key and chunk, and a chunk's last row takes
+    the first row of the next non-empty chunk, so a busy key spreads over tasks.
+    """
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(out, F.lead(_row(carry)).over(w))
+    keys = list(keys)
+    d = df.withColumn("__chunk", chunk)
+    w_local = Window.partitionBy(*keys, "__chunk").orderBy(*order)
+    d = d.withColumn("__near", F.lead(_row(carry)).over(w_local))
+    edges = d.groupBy(*keys, "__chunk").agg(F.min_by(_row(carry), _row(order)).alias("__edge"))
+    return _with_carry(d, edges, keys, F.lead, out, df.columns)
+
+
+def _with_carry(d: DataFrame, edges: DataFrame, keys: list[str], step, out: str, columns) -> DataFrame:
+    renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
+    w_chunks = Window.partitionBy(*keys).orderBy("__chunk")
+    carry = edges.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col("__chunk").alias("__carry_chunk"),
+                         step("__edge").over(w_chunks).alias("__carry"))
+    cond = [d[k].eqNullSafe(carry[renamed[k]]) for k in keys]
+    cond.append(d["__chunk"] == carry["__carry_chunk"])
+    joined = d.join(carry, on=cond, how="left")
+    return joined.select(*columns, F.coalesce(F.col("__near"), F.col("__carry")).alias(out))
 
 
 def with_first_later(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     cond: Column, carry: Sequence[str], out: str = "__later") -> DataFrame:
-    """Add the first later row of the key (in ``order``) that meets ``cond``."""
-    w = (Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-         .rowsBetween(Window.unboundedPreceding, -1))
-    return df.withColumn(out, F.last(F.when(cond, _row(carry)), ignorenulls=True).over(w))
+                     cond: Column, carry: Sequence[str], out: str = "__later",
+                     chunk: Column | None = None) -> DataFrame:
+    """Add the first later row of the key (in ``order``) that meets ``cond``.
+
+    With ``chunk``, the lookup runs per key and chunk; a row with no match
+    later in its chunk takes the first matching row of the nearest later
+    chunk that has one.
+    """
+    if chunk is None:
+        w = (Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+             .rowsBetween(Window.unboundedPreceding, -1))
+        return df.withColumn(out, F.last(F.when(cond, _row(carry)), ignorenulls=True).over(w))
+    keys = list(keys)
+    d = df.withColumn("__chunk", chunk).withColumn("__hit", F.when(cond, _row(carry)))
+    w_local = (Window.partitionBy(*keys, "__chunk").orderBy(*[F.col(c).desc() for c in order])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    d = d.withColumn("__near", F.last("__hit", ignorenulls=True).over(w_local))
+    edges = d.groupBy(*keys, "__chunk").agg(
+        F.min_by(F.col("__hit"), F.when(F.col("__hit").isNotNull(), _row(order))).alias("__edge"))
+    renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
+    w_later = Window.partitionBy(*keys).orderBy(F.col("__chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = edges.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col("__chunk").alias("__carry_chunk"),
+                         F.last("__edge", ignorenulls=True).over(w_later).alias("__carry"))
+    on = [d[k].eqNullSafe(carry[renamed[k]]) for k in keys]
+    on.append(d["__chunk"] == carry["__carry_chunk"])
+    joined = d.join(carry, on=on, how="left")
+    return joined.select(*df.columns, F.coalesce(F.col("__near"), F.col("__carry")).alias(out))
 
 
 def match_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], first: Column,
-               second: Column, carry: Sequence[str]) -> DataFrame:
+               second: Column, carry: Sequence[str], chunk: Column | None = None) -> DataFrame:
     """Rows meeting ``first`` whose very next row meets ``second``.
 
     ``second`` is evaluated on every row first; the result has ``__next``
     holding the next row's ``carry`` columns.
     """
     d = df.withColumn("__is_second", second)
-    d = with_next_row(d, keys, order, [*carry, "__is_second"])
+    d = with_next_row(d, keys, order, [*carry, "__is_second"], chunk=chunk)
     return d.filter(first & F.coalesce(F.col("__next.__is_second"), F.lit(False))).drop("__is_second")
 
 
 def match_followed_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str,
-                      a: Column, b: Column, within_ms: int, carry: Sequence[str]) -> DataFrame:
+                      a: Column, b: Column, within_ms: int, carry: Sequence[str],
+                      chunk: Column | None = None) -> DataFrame:
     """Each row meeting ``a`` with the first later row meeting ``b`` within the bound."""
-    d = with_first_later(df, keys, order, b, carry, "__b")
+    d = with_first_later(df, keys, order, b, carry, "__b", chunk=chunk)
     return d.filter(a & F.col("__b").isNotNull()
                     & (F.col(f"__b.{ts}") - F.col(ts) < F.lit(within_ms)))
 
@@ -94,8 +140,8 @@ def with_following_within(df: DataFrame, keys: Sequence[str], ts: str, tie: Sequ
 
 
 def match_timeouts(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str,
-                   start: Column, end: Column, within_ms: int) -> DataFrame:
+                   start: Column, end: Column, within_ms: int, chunk: Column | None = None) -> DataFrame:
     """Rows meeting ``start`` with no later ``end`` row within the bound."""
-    d = with_first_later(df, keys, order, end, [ts], "__end")
+    d = with_first_later(df, keys, order, end, [ts], "__end", chunk=chunk)
     done = F.col("__end").isNotNull() & (F.col(f"__end.{ts}") - F.col(ts) < F.lit(within_ms))
     return d.filter(start & ~done).drop("__end")

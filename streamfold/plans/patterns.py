@@ -22,6 +22,11 @@ def _user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_access").filter(F.col("user_id").isNotNull())
 
 
+def _hour():
+    """Hours of event time: the chunks that per-user scans are cut into, so a busy user spreads over tasks."""
+    return F.floor(F.col("timestamp") / HOUR_MS)
+
+
 def _category(name: str):
     return F.coalesce(F.col("page_category") == name, F.lit(False))
 
@@ -29,7 +34,7 @@ def _category(name: str):
 def match_next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cart view immediately followed by a checkout view, per user."""
     d = match_next(_user_pages(spark, data_dir), ["user_id"], PAGE_ORDER, _category("cart"),
-                   _category("checkout"), PAGE_ORDER)
+                   _category("checkout"), PAGE_ORDER, chunk=_hour())
     return d.select("user_id", F.col("kafka_partition").alias("first_partition"),
                     F.col("kafka_offset").alias("first_offset"),
                     F.col("__next.kafka_partition").alias("second_partition"),
@@ -55,7 +60,7 @@ FROM o WHERE page_category = 'cart' AND n_cat = 'checkout'
 def match_followed_by_pages(spark: SparkSession, data_dir: str, within_ms: int = 10 * MINUTE_MS) -> DataFrame:
     """Each product view with the first later cart view within 10 minutes."""
     d = match_followed_by(_user_pages(spark, data_dir), ["user_id"], PAGE_ORDER, "timestamp",
-                          _category("product"), _category("cart"), within_ms, PAGE_ORDER)
+                          _category("product"), _category("cart"), within_ms, PAGE_ORDER, chunk=_hour())
     return d.select("user_id", F.col("kafka_partition").alias("a_partition"), F.col("kafka_offset").alias("a_offset"),
                     F.col("__b.kafka_partition").alias("b_partition"), F.col("__b.kafka_offset").alias("b_offset"),
                     event_time("timestamp").alias("a_time"), event_time("__b.timestamp").alias("b_time"))
@@ -103,7 +108,7 @@ FROM a JOIN b ON a.user_id = b.user_id
 def match_timeouts_pages(spark: SparkSession, data_dir: str, within_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Cart views not followed by a checkout view within 30 minutes, stamped at the deadline."""
     d = match_timeouts(_user_pages(spark, data_dir), ["user_id"], PAGE_ORDER, "timestamp",
-                       _category("cart"), _category("checkout"), within_ms)
+                       _category("cart"), _category("checkout"), within_ms, chunk=_hour())
     return d.select("user_id", "kafka_partition", "kafka_offset", event_time("timestamp").alias("cart_time"),
                     event_time(F.col("timestamp") + within_ms).alias("timeout_time"))
 
@@ -177,7 +182,8 @@ def fraud_patterns(spark: SparkSession, data_dir: str, small: float = 10.0, larg
     """
     pays = _payments(spark, data_dir)
     is_large = F.col("amount") > large
-    d = with_first_later(pays, ["user_id"], TXN_ORDER, is_large, ["timestamp", "transaction_id", "amount"], "__L")
+    d = with_first_later(pays, ["user_id"], TXN_ORDER, is_large, ["timestamp", "transaction_id", "amount"], "__L",
+                         chunk=_hour())
     smalls = d.filter(F.col("amount") < small)
     d = with_following_within(smalls, ["user_id"], "timestamp", ["transaction_id"], within_ms, ["amount"], "__run")
     large_key = F.struct(F.col("__L.timestamp"), F.col("__L.transaction_id"))
