@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamfold.operators.scan import running_aggregate
+from streamfold.operators.scan import neighbor_row, running_aggregate
 
 
 def dedup_ttl(df: DataFrame, id_col: str | Column, ts: str, tie: Sequence[str],
@@ -105,10 +105,18 @@ def dedup_monotonic(df: DataFrame, keys: Sequence[str], ts: str, arrival: Sequen
 
 
 def emit_on_change(df: DataFrame, keys: Sequence[str], value: str,
-                   order: Sequence[str]) -> DataFrame:
-    """Drop rows whose value equals (null-safe) the previous row's value for the key."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    d = (df.withColumn("__n", F.row_number().over(w))
-         .withColumn("__prev", F.lag(value).over(w)))
-    keep = (F.col("__n") == 1) | ~F.col(value).eqNullSafe(F.col("__prev"))
-    return d.filter(keep).drop("__n", "__prev")
+                   order: Sequence[str], chunk: Column | None = None) -> DataFrame:
+    """Drop rows whose value equals (null-safe) the previous row's value for the key.
+
+    With ``chunk`` (never decreasing along ``order``) the previous row is
+    found per key and chunk, so a busy key spreads over tasks.
+    """
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        d = (df.withColumn("__n", F.row_number().over(w))
+             .withColumn("__prev", F.lag(value).over(w)))
+        keep = (F.col("__n") == 1) | ~F.col(value).eqNullSafe(F.col("__prev"))
+        return d.filter(keep).drop("__n", "__prev")
+    d = neighbor_row(df.withColumn("__row", F.lit(True)), keys, order, chunk, ["__row", value], "previous", "__p_")
+    keep = F.col("__p___row").isNull() | ~F.col(value).eqNullSafe(F.col(f"__p_{value}"))
+    return d.filter(keep).drop("__row", "__p___row", f"__p_{value}")

@@ -120,3 +120,32 @@ def first_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str], ou
     cond = [df[k].eqNullSafe(firsts[renamed[k]]) for k in group]
     joined = df.join(firsts, on=cond, how="left")
     return joined.select(*df.columns, (order_key == F.col("__first")).alias(out))
+
+
+def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+                 cols: Sequence[str], prefix: str = "last_") -> DataFrame:
+    """Add, per key in ``order``, the latest non-null value of each of ``cols`` up to this row.
+
+    Chunked like ``running_aggregate``: the latest value inside the key's
+    chunk, else the latest non-null value of the earlier chunks, taken from a
+    table with one row per chunk.
+    """
+    keys = list(keys)
+    order_key = F.struct(*[F.col(c) for c in order])
+    d = df.withColumn("__chunk", chunk)
+    w_local = (Window.partitionBy(*keys, "__chunk").orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for c in cols:
+        d = d.withColumn(f"__local_{c}", F.last(c, ignorenulls=True).over(w_local))
+    edges = d.groupBy(*keys, "__chunk").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"__edge_{c}") for c in cols])
+    renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
+    w_prior = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = edges.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col("__chunk").alias("__carry_chunk"),
+                         *[F.last(f"__edge_{c}", ignorenulls=True).over(w_prior).alias(f"__carry_{c}")
+                           for c in cols])
+    on = [d[k].eqNullSafe(carry[renamed[k]]) for k in keys]
+    on.append(d["__chunk"] == carry["__carry_chunk"])
+    joined = d.join(carry, on=on, how="left")
+    return joined.select(*df.columns, *[F.coalesce(F.col(f"__local_{c}"), F.col(f"__carry_{c}")).alias(prefix + c)
+                                        for c in cols])

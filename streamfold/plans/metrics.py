@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.metrics import finite_number, map_number, point_line
@@ -10,12 +10,14 @@ from streamfold.operators.aggregate import extreme_row, mean_aggregate, value_hi
 from streamfold.operators.dedup import dedup_monotonic, emit_on_change
 from streamfold.operators.joins import asof_versions, broadcast_if_small, versions_with_validity
 from streamfold.operators.models import score_with_previous_model, window_regressions
+from streamfold.operators.scan import neighbor_row, running_last
 from streamfold.operators.windows import distinct_count, event_time, sliding, tumbling, window_values
 from streamfold.sources.tables import read_table
 
 ARRIVAL = ["kafka_partition", "kafka_offset"]
 LATEST = ["timestamp", "kafka_partition", "kafka_offset"]
 OFFSET_CHUNK = 1 << 20
+HOUR_MS = 3_600_000
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +131,8 @@ FROM m GROUP BY host, timestamp
 
 def emit_on_change_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that differ from the previous reading of the same host and metric."""
-    kept = emit_on_change(_metrics(spark, data_dir), ["host", "metric_name"], "value", ARRIVAL)
+    chunk = F.struct(F.col("kafka_partition"), F.floor(F.col("kafka_offset") / OFFSET_CHUNK))
+    kept = emit_on_change(_metrics(spark, data_dir), ["host", "metric_name"], "value", ARRIVAL, chunk=chunk)
     return kept.select("kafka_partition", "kafka_offset", "host", "metric_name", "timestamp", "value")
 
 
@@ -540,11 +543,11 @@ def outage_alerts(spark: SparkSession, data_dir: str, delay_ms: int = 10_000, li
     host = ["cluster_name", "host_ip"]
     times = gauges.groupBy(*host, "timestamp").agg(F.max("cpu_used_percent").alias("cpu"),
                                                    F.max("mem_used_percent").alias("mem"))
-    w = Window.partitionBy(*host).orderBy("timestamp")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = (times.withColumn("next_ts", F.lead("timestamp").over(w))
-            .withColumn("cpu_used", F.last("cpu", ignorenulls=True).over(upto))
-            .withColumn("mem_used", F.last("mem", ignorenulls=True).over(upto))
+    hour = F.floor(F.col("timestamp") / HOUR_MS)
+    located = neighbor_row(times, host, ["timestamp"], hour, ["timestamp"], "next", "next_")
+    located = running_last(located.withColumnRenamed("next_timestamp", "next_ts"), host, ["timestamp"], hour,
+                           ["cpu", "mem"], "last_")
+    gaps = (located.withColumnRenamed("last_cpu", "cpu_used").withColumnRenamed("last_mem", "mem_used")
             .withColumn("__end", F.coalesce(F.col("next_ts"), as_of))
             .withColumn("__kmax", F.least(F.lit(limit), F.floor((F.col("__end") - F.col("timestamp") - 1) / delay_ms)))
             .filter(F.col("__kmax") >= 1))

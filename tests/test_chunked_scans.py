@@ -7,7 +7,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streamfold.operators.scan import first_in_group, neighbor_row, running_aggregate
+from streamfold.operators.dedup import emit_on_change
+from streamfold.operators.scan import first_in_group, neighbor_row, running_aggregate, running_last
 from streamfold.operators.sequences import with_first_later, with_next_row
 
 
@@ -67,3 +68,19 @@ def test_next_and_first_later_match_unchunked(spark):
     got = with_first_later(df, ["k"], ORDER, cond, ["id", "ts"], "fl", chunk=chunk)
     want = with_first_later(df, ["k"], ORDER, cond, ["id", "ts"], "fl")
     assert _collect(got, ["id", "fl"]) == _collect(want, ["id", "fl"])
+
+
+def test_running_last_matches_window_last(spark):
+    df = _frame(spark, 5)
+    got = running_last(df, ["k"], ORDER, F.floor(F.col("ts") / 6), ["v", "city"], "l_")
+    w = Window.partitionBy("k").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = (df.withColumn("l_v", F.last("v", ignorenulls=True).over(w))
+            .withColumn("l_city", F.last("city", ignorenulls=True).over(w)))
+    assert _collect(got, ["id", "l_v", "l_city"]) == _collect(want, ["id", "l_v", "l_city"])
+
+
+def test_emit_on_change_chunked_matches_unchunked(spark):
+    df = _frame(spark, 6)
+    got = emit_on_change(df, ["k"], "v", ORDER, chunk=F.floor(F.col("ts") / 5))
+    want = emit_on_change(df, ["k"], "v", ORDER)
+    assert _collect(got, ["id"]) == _collect(want, ["id"])
