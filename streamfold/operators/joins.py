@@ -10,17 +10,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 100_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a row count proves it small.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is proven small.
 
-    The count runs first; above ``max_rows`` the frame is returned unmarked and
-    the planner chooses a shuffled join.
+    One job counts the rows (stopping past ``max_rows``) and sums the bytes
+    of the rows as JSON text (a measure of their in-memory size); the frame
+    is broadcast only when both are within bounds. Otherwise it is returned
+    unmarked and the planner chooses a shuffled join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    capped = df.limit(max_rows + 1)
+    measured = capped.select(F.count(F.lit(1)).alias("n"),
+                             F.sum(F.length(F.to_json(F.struct(*[capped[c] for c in capped.columns])))).alias("b")).first()
+    rows, size = measured["n"], measured["b"] or 0
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str,
