@@ -149,3 +149,41 @@ def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk
     joined = d.join(carry, on=on, how="left")
     return joined.select(*df.columns, *[F.coalesce(F.col(f"__local_{c}"), F.col(f"__carry_{c}")).alias(prefix + c)
                                         for c in cols])
+
+
+def running_totals_and_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+                                sums: dict[str, Column], previous: Sequence[str],
+                                prefix: str = "prev_") -> DataFrame:
+    """One chunked pass adding running sums (this row included) and the previous row's columns.
+
+    ``sums`` maps output names to value columns (nulls count as 0);
+    ``previous`` names columns copied from the key's previous row as
+    ``prefix + col`` (null for the first row). Inside each (key, chunk) a
+    window gives the local values; a table of one row per chunk carries the
+    totals and the last row of all earlier chunks, joined back once.
+    """
+    keys = list(keys)
+    order_key = F.struct(*[F.col(c) for c in order])
+    rec = F.struct(*[F.col(c).alias(c) for c in previous])
+    d = df.withColumn("__chunk", chunk)
+    for name, value in sums.items():
+        d = d.withColumn(f"__v_{name}", F.coalesce(value, F.lit(0)))
+    w_local = Window.partitionBy(*keys, "__chunk").orderBy(*order)
+    w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.select("*", *[F.sum(f"__v_{n}").over(w_run).alias(f"__l_{n}") for n in sums],
+                 F.lag(rec).over(w_local).alias("__near"))
+    edges = d.groupBy(*keys, "__chunk").agg(*[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums],
+                                            F.max_by(rec, order_key).alias("__edge"))
+    renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
+    w_prior = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = Window.partitionBy(*keys).orderBy("__chunk")
+    carry = edges.select(*[F.col(k).alias(renamed[k]) for k in keys], F.col("__chunk").alias("__carry_chunk"),
+                         *[F.sum(f"__t_{n}").over(w_prior).alias(f"__p_{n}") for n in sums],
+                         F.lag("__edge").over(w_prev).alias("__carry"))
+    on = [d[k].eqNullSafe(carry[renamed[k]]) for k in keys]
+    on.append(d["__chunk"] == carry["__carry_chunk"])
+    joined = d.join(carry, on=on, how="left")
+    near = F.coalesce(F.col("__near"), F.col("__carry"))
+    return joined.select(*df.columns,
+                         *[(F.col(f"__l_{n}") + F.coalesce(F.col(f"__p_{n}"), F.lit(0))).alias(n) for n in sums],
+                         *[near[c].alias(prefix + c) for c in previous])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamfold.operators.joins import semi_join
-from streamfold.operators.scan import first_in_group, neighbor_row, running_aggregate
+from streamfold.operators.scan import first_in_group, running_totals_and_previous
 from streamfold.operators.sequences import (match_followed_by, match_followed_by_any, match_next,
                                             match_timeouts, with_first_later, with_following_within)
 from streamfold.operators.windows import count_window, distinct_count, event_time, tumbling
@@ -255,9 +255,9 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pays = _payments(spark, data_dir).withColumn("__city", F.coalesce("city", F.lit("unknown")))
     hour = F.floor(F.col("timestamp") / HOUR_MS)
-    d = running_aggregate(pays, ["user_id"], TXN_ORDER, F.lit(1), "__n", agg="sum", chunk=hour)
-    d = running_aggregate(d, ["user_id"], TXN_ORDER, F.col("amount"), "__sum", agg="sum", chunk=hour)
-    d = neighbor_row(d, ["user_id"], TXN_ORDER, hour, ["timestamp"], "previous", "__prev_")
+    d = running_totals_and_previous(pays, ["user_id"], TXN_ORDER, hour,
+                                    {"__n": F.lit(1).cast("bigint"), "__sum": F.col("amount")},
+                                    ["timestamp"], "__prev_")
     d = first_in_group(d, ["user_id", "__city"], TXN_ORDER, "__new_city")
     d = (d.withColumn("__mean", F.col("__sum") / F.col("__n"))
          .withColumn("__gap", F.col("timestamp") - F.col("__prev_timestamp")))

@@ -101,12 +101,52 @@ class InactivitySpans(StatefulProcessor):
         pass
 
 
+def _spans_frame(key_cols: list[str], key, spans, gap_ms: int) -> pd.DataFrame:
+    data = {c: [key[i]] * len(spans) for i, c in enumerate(key_cols)}
+    data["span_start"] = [s[0] for s in spans]
+    data["span_end"] = [s[1] for s in spans]
+    data["events"] = [s[2] for s in spans]
+    data["closed_at"] = [s[1] + gap_ms for s in spans]
+    return pd.DataFrame(data)
+
+
+def _group_state_spans(key_cols: list[str], ts_col: str, gap_ms: int):
+    """The same span logic for ``applyInPandasWithState``: spans live in the group's state row,
+    and one event-time timeout per key is set to the earliest deadline of its open spans."""
+
+    def step(key, pdfs, state):
+        spans: list[tuple[int, int, int]] = []
+        if state.exists:
+            firsts, lasts, counts = state.get
+            spans = list(zip(firsts, lasts, counts))
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                spans = merge_spans(spans + chunk_spans(pdf[ts_col].to_numpy(), gap_ms), gap_ms)
+        watermark = state.getCurrentWatermarkMs()
+        closed = [sp for sp in spans if sp[1] + gap_ms < watermark]
+        still_open = [sp for sp in spans if sp[1] + gap_ms >= watermark]
+        if still_open:
+            state.update(([sp[0] for sp in still_open], [sp[1] for sp in still_open],
+                          [sp[2] for sp in still_open]))
+            state.setTimeoutTimestamp(min(sp[1] for sp in still_open) + gap_ms)
+        else:
+            state.remove()
+        if closed:
+            yield _spans_frame(key_cols, key, closed, gap_ms)
+
+    return step
+
+
 def inactivity_spans(stream: DataFrame, keys: list[str], ts_ms: str, gap_ms: int,
-                     delay: str) -> DataFrame:
+                     delay: str, engine: str = "group_state") -> DataFrame:
     """Closed activity spans per key, computed with keyed state and event-time timers.
 
     ``stream`` carries epoch-millisecond times in ``ts_ms``; the watermark
-    trails the largest time seen by ``delay``.
+    trails the largest time seen by ``delay``. ``engine="group_state"`` keeps
+    the spans in ``applyInPandasWithState`` state, which travels with each
+    key's rows (one call per key and batch); ``engine="processor"`` runs the
+    ``InactivitySpans`` processor under ``transformWithStateInPandas``, with
+    list state and one timer per span, which needs the RocksDB state store.
     """
     d = (stream.filter(F.col(ts_ms).isNotNull())
          .withColumn("__event_time", F.timestamp_millis(ts_ms))
@@ -114,8 +154,12 @@ def inactivity_spans(stream: DataFrame, keys: list[str], ts_ms: str, gap_ms: int
          .select(*keys, ts_ms, "__event_time"))
     key_types = ", ".join(f"{k} {d.schema[k].dataType.simpleString()}" for k in keys)
     schema = f"{key_types}, span_start long, span_end long, events long, closed_at long"
-    return d.groupBy(*keys).transformWithStateInPandas(
-        InactivitySpans(keys, ts_ms, gap_ms), schema, "append", "EventTime")
+    if engine == "processor":
+        return d.groupBy(*keys).transformWithStateInPandas(
+            InactivitySpans(keys, ts_ms, gap_ms), schema, "append", "EventTime")
+    state_schema = "firsts array<long>, lasts array<long>, counts array<long>"
+    return d.groupBy(*keys).applyInPandasWithState(
+        _group_state_spans(list(keys), ts_ms, gap_ms), schema, state_schema, "append", "EventTimeTimeout")
 
 
 def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0,

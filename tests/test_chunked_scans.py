@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamfold.operators.dedup import emit_on_change
-from streamfold.operators.scan import first_in_group, neighbor_row, running_aggregate, running_last
+from streamfold.operators.scan import (first_in_group, neighbor_row, running_aggregate, running_last,
+                                      running_totals_and_previous)
 from streamfold.operators.sequences import with_first_later, with_next_row
 
 
@@ -84,3 +85,15 @@ def test_emit_on_change_chunked_matches_unchunked(spark):
     got = emit_on_change(df, ["k"], "v", ORDER, chunk=F.floor(F.col("ts") / 5))
     want = emit_on_change(df, ["k"], "v", ORDER)
     assert _collect(got, ["id"]) == _collect(want, ["id"])
+
+
+def test_fused_totals_and_previous_match_windows(spark):
+    df = _frame(spark, 7)
+    got = running_totals_and_previous(df, ["k"], ORDER, F.floor(F.col("ts") / 4),
+                                      {"n": F.lit(1).cast("bigint"), "s": F.col("v")}, ["ts", "v"], "p_")
+    w = Window.partitionBy("k").orderBy(*ORDER)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = (df.withColumn("n", F.count(F.lit(1)).over(run))
+            .withColumn("s", F.coalesce(F.sum("v").over(run), F.lit(0.0)))
+            .withColumn("p_ts", F.lag("ts").over(w)).withColumn("p_v", F.lag("v").over(w)))
+    assert _collect(got, ["id", "n", "s", "p_ts", "p_v"]) == _collect(want, ["id", "n", "s", "p_ts", "p_v"])

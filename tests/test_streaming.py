@@ -57,7 +57,8 @@ def test_span_folding_matches_brute_force(chunks, gap):
     assert spans == _spans_brute([t for c in chunks for t in c], gap)
 
 
-def test_inactivity_timers_match_session_windows(spark):
+@pytest.mark.parametrize("engine", ["group_state", "processor"])
+def test_inactivity_timers_match_session_windows(spark, engine):
     use_rocksdb_state(spark)
     root = scratch_dir(spark, "test-idle")
     rows = [(u, BASE + t) for u, t in [
@@ -71,7 +72,7 @@ def test_inactivity_timers_match_session_windows(spark):
     _write_files(f"{root}/src", files)
     stream = (spark.readStream.schema("user_id string, timestamp long").option("maxFilesPerTrigger", "1")
               .parquet(f"{root}/src"))
-    spans = inactivity_spans(stream, ["user_id"], "timestamp", 5 * MIN, "0 seconds")
+    spans = inactivity_spans(stream, ["user_id"], "timestamp", 5 * MIN, "0 seconds", engine=engine)
     run_available(spans.writeStream.format("parquet").option("path", f"{root}/out")
                   .option("checkpointLocation", f"{root}/cp"))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").filter("user_id <> 'zz'").collect())
