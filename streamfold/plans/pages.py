@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from streamfold.operators.aggregate import key_skew, observe_counts, salted_count
 from streamfold.operators.dedup import dedup_bloom, dedup_hashed, dedup_ttl
 from streamfold.operators.scan import running_aggregate
 from streamfold.operators.windows import (distinct_count, event_time, rewindow, sessions, sliding,
                                           tumbling)
-from streamfold.sources.tables import read_table
+from streamfold.session import scratch_dir
+from streamfold.sources.tables import read_stream, read_table
+from streamfold.streaming.runner import run_available
+from streamfold.streaming.sinks import latest_rows, store_updates
 
 HOUR_MS = 3_600_000
 DEDUP_TTL_MS = 36 * HOUR_MS
@@ -26,10 +30,12 @@ def category_minute_stats(pages: DataFrame) -> DataFrame:
     """Views, distinct visitors and mean stay per category and 1-minute window.
 
     Mean stay is the sum of stays (null as 0) integer-divided by views,
-    truncated toward zero. Works on batch and streaming frames.
+    truncated toward zero. Works on batch and streaming frames; an existing
+    ``event_time`` column (for example one carrying a watermark) is used as it is.
     """
-    d = (pages.filter(F.col("page_category").isNotNull())
-         .withColumn("event_time", event_time("timestamp")))
+    d = pages.filter(F.col("page_category").isNotNull())
+    if "event_time" not in d.columns:
+        d = d.withColumn("event_time", event_time("timestamp"))
     stats = tumbling(d, ["page_category"], "event_time", "1 minute", [
         F.count(F.lit(1)).alias("pv"),
         distinct_count(d, "user_id").alias("uv"),
@@ -39,8 +45,41 @@ def category_minute_stats(pages: DataFrame) -> DataFrame:
                         F.col("uv").cast("bigint"), F.expr("__stay div pv").alias("avg_stay"))
 
 
+STATS_KEYS = ["window_start", "window_end", "page_category"]
+
+
+def live_page_view_stats(pages: DataFrame, path: str, checkpoint: str,
+                         late_after: str | None = None) -> DataStreamWriter:
+    """A writer keeping the dashboard of a page stream as a result table at ``path``.
+
+    The per-category minute statistics run as a stateful aggregate in update
+    mode; every firing stores the windows it changed, stamped with its batch
+    id, so a restart from ``checkpoint`` neither loses nor double-counts
+    rows. Without ``late_after`` every row counts however late, and state
+    keeps every window; with it, a watermark that far behind the latest event
+    time drops later rows and lets old windows leave state.
+    """
+    d = pages
+    if late_after:
+        d = d.withColumn("event_time", event_time("timestamp")).withWatermark("event_time", late_after)
+    return store_updates(category_minute_stats(d), path, checkpoint)
+
+
 def page_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard statistics per page category and minute, every row counted."""
+    """Dashboard statistics per page category and minute, from the page stream, every row counted.
+
+    Reads the page table as a stream with its declared schema, keeps the
+    result table under the session's checkpoint folder, runs until the
+    stream has caught up and returns the table as it stands.
+    """
+    root = scratch_dir(spark, "page-view-stats")
+    run_available(live_page_view_stats(read_stream(spark, data_dir, "page_access"), f"{root}/table",
+                                       f"{root}/checkpoint"))
+    return latest_rows(spark, f"{root}/table", STATS_KEYS).select(*STATS_KEYS, "pv", "uv", "avg_stay")
+
+
+def page_view_stats_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same dashboard computed in one batch pass over the page table."""
     return category_minute_stats(_pages(spark, data_dir))
 
 

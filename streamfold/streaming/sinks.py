@@ -176,3 +176,30 @@ def folder_store(path: str, max_request_bytes: int = 5 * 1024 * 1024, payload_co
             out.write(body)
 
     return send
+
+
+# ------------------------------------------------------------ result tables of streaming aggregates
+
+def store_updates(updates: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> DataStreamWriter:
+    """A writer keeping an update-mode aggregate as a result table, exactly once.
+
+    Each micro-batch's changed rows are written to ``<path>/batch_id=<n>``
+    with overwrite, so a batch re-run after a failure or restart replaces its
+    own rows and nothing is counted twice; ``latest_rows`` reads the table as
+    it stands. Start it with any trigger.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+    return (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(store))
+
+
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], fmt: str = "parquet",
+                drop: Sequence[str] = ("batch_id", "emitted_at")) -> DataFrame:
+    """The current result table kept by ``store_updates``: per key, the row of the latest batch."""
+    stored = spark.read.format(fmt).load(path)
+    values = [c for c in stored.columns if c not in (*keys, *drop)]
+    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id"))
+    return stored.groupBy(*keys).agg(latest.alias("__r")).select(*keys, "__r.*")

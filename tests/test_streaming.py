@@ -216,3 +216,34 @@ def test_key_range_scan_reads_each_range_once(spark):
     rows = sorted(tuple(r) for r in cells_to_rows(scanned, "row_key", {"n": "int", "s": "string"}).collect())
     assert rows == [("a1", 1, None), ("a2", 2, None), ("b1", 3, None), ("c1", 4, None), ("c2", None, "x"),
                     ("c3", 5, None)]
+
+
+def test_live_dashboard_counts_late_rows_and_restarts(spark):
+    from streamfold.plans.pages import STATS_KEYS, category_minute_stats, live_page_view_stats
+    from streamfold.streaming.sinks import latest_rows
+
+    root = scratch_dir(spark, "test-dashboard")
+    cols = ["user_id", "page_category", "stay_duration", "timestamp"]
+    frames = [pd.DataFrame([("u1", "home", 5, BASE), ("u2", "home", None, BASE + 1000)], columns=cols),
+              pd.DataFrame([("u1", "cart", -1, BASE + 3 * MIN)], columns=cols),
+              # a row two hours older than everything before it, made up to arrive late
+              pd.DataFrame([("u3", "home", 7, BASE + 2000), ("u3", None, 1, BASE)], columns=cols)]
+    for f in frames:
+        f["stay_duration"] = f["stay_duration"].astype("Int64")
+    schema = "user_id string, page_category string, stay_duration long, timestamp long"
+
+    def writer():
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/src")
+        return live_page_view_stats(s, f"{root}/table", f"{root}/cp")
+
+    _write_files(f"{root}/src", frames[:2])
+    run_available(writer())
+    frames[2].to_parquet(f"{_local(root)}/src/part-00002.parquet", index=False)
+    run_available(writer())
+    run_available(writer())
+    got = sorted(tuple(r) for r in latest_rows(spark, f"{root}/table", STATS_KEYS)
+                 .select(*STATS_KEYS, "pv", "uv", "avg_stay").collect())
+    batch = spark.createDataFrame(pd.concat(frames, ignore_index=True), schema)
+    want = sorted(tuple(r) for r in category_minute_stats(batch).collect())
+    assert got == want
+    assert any(r[2] == "home" and r[3] == 3 and r[4] == 3 and r[5] == 4 for r in got)
