@@ -147,17 +147,45 @@ def dedup_bloom_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ top pages
 
-def top_pages(pages: DataFrame, n: int = 10) -> DataFrame:
-    """Top ``n`` URLs by views per 5-minute window sliding by 1 minute."""
-    d = (pages.filter(F.col("page_url").isNotNull())
-         .withColumn("event_time", event_time("timestamp")))
-    counts = sliding(d, ["page_url"], "event_time", "5 minutes", "1 minute",
-                     [F.count(F.lit(1)).alias("views")])
+def page_counts(pages: DataFrame) -> DataFrame:
+    """Views per URL in 5-minute windows sliding by 1 minute (an existing ``event_time`` is used as it is)."""
+    d = pages.filter(F.col("page_url").isNotNull())
+    if "event_time" not in d.columns:
+        d = d.withColumn("event_time", event_time("timestamp"))
+    return sliding(d, ["page_url"], "event_time", "5 minutes", "1 minute", [F.count(F.lit(1)).alias("views")])
+
+
+def rank_windows(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` URLs with most views per window, ties by URL; the limit runs per task before the shuffle."""
     w = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col("page_url"))
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
             .select("window_start", "window_end", "rank", "page_url", "views"))
 
 
+def top_pages(pages: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` URLs by views per 5-minute window sliding by 1 minute."""
+    return rank_windows(page_counts(pages), n)
+
+
+def live_hot_pages(pages: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",
+                   n: int = 10) -> DataStreamWriter:
+    """A writer ranking the top ``n`` URLs of each sliding window of a page stream once it has closed.
+
+    Counts run in append mode under a watermark ``delay`` behind the latest
+    event time, so a window's counts are emitted once, when the watermark
+    passes its end; each micro-batch then holds every URL of the windows it
+    closes and ranks them. Rows later than the watermark are dropped. Each
+    batch's ranking is stored under ``<path>/batch_id=<n>`` with overwrite.
+    """
+    d = pages.withColumn("event_time", event_time("timestamp")).withWatermark("event_time", delay)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rank_windows(batch, n).write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+    return (page_counts(d).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(store))
+
+
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 page URLs per 5-minute window sliding by 1 minute."""
     return top_pages(_pages(spark, data_dir))

@@ -247,3 +247,24 @@ def test_live_dashboard_counts_late_rows_and_restarts(spark):
     want = sorted(tuple(r) for r in category_minute_stats(batch).collect())
     assert got == want
     assert any(r[2] == "home" and r[3] == 3 and r[4] == 3 and r[5] == 4 for r in got)
+
+
+def test_live_hot_pages_rank_closed_windows_like_batch(spark):
+    from streamfold.plans.pages import live_hot_pages, top_pages
+
+    root = scratch_dir(spark, "test-hot")
+    urls = ["/a", "/b", "/c|x", "/d"]
+    rows = [(urls[(i * 7) % 4] if i % 5 else "/a", BASE + i * 20_000) for i in range(60)]
+    frames = [pd.DataFrame(rows[:20], columns=["page_url", "timestamp"]),
+              pd.DataFrame(rows[20:40], columns=["page_url", "timestamp"]),
+              pd.DataFrame(rows[40:], columns=["page_url", "timestamp"]),
+              # a far-future row, made up for the test, closes every window before it
+              pd.DataFrame([("/zz", BASE + 1000 * MIN)], columns=["page_url", "timestamp"])]
+    _write_files(f"{root}/src", frames)
+    stream = (spark.readStream.schema("page_url string, timestamp long").option("maxFilesPerTrigger", "1")
+              .parquet(f"{root}/src"))
+    run_available(live_hot_pages(stream, f"{root}/out", f"{root}/cp", delay="0 seconds", n=2))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").drop("batch_id").collect())
+    batch = spark.createDataFrame(rows, "page_url string, timestamp long")
+    want = sorted(tuple(r) for r in top_pages(batch, 2).collect())
+    assert got == want and len(got) > 10
