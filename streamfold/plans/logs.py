@@ -11,6 +11,7 @@ from streamfold.functions.times import parse_times
 from streamfold.operators.scan import neighbor_row, running_aggregate
 from streamfold.operators.windows import event_time, tumbling
 from streamfold.sources.tables import read_table
+from streamfold.streaming.state import span_alerts
 
 ERROR_LEVELS = ("ERROR", "FATAL")
 
@@ -314,6 +315,21 @@ def error_bursts_of(logs: DataFrame, span_ms: int = 60_000, threshold: int = 10)
                          F.lit(threshold).cast("bigint").alias("error_count"), F.lit("CRITICAL").alias("level"))
 
 
+def live_error_bursts(logs: DataFrame, delay: str = "1 minute", span_ms: int = 60_000,
+                      threshold: int = 10) -> DataFrame:
+    """The error-burst alerts of a log stream, with spans closed on event time.
+
+    Each service's errors wait in keyed state until the watermark (``delay``
+    behind the latest log time) passes them and are then folded in order, so
+    the alerts equal the batch job's for every row the watermark admits.
+    """
+    errors = logs.filter(level_in(F.col("level"), *ERROR_LEVELS)).select("service_name", "timestamp", "log_id")
+    alerts = span_alerts(errors, ["service_name"], "timestamp", "log_id", span_ms, threshold, delay)
+    return alerts.select("service_name", event_time("span_start").alias("span_start"),
+                         event_time("alert_ms").alias("alert_time"),
+                         F.lit(threshold).cast("bigint").alias("error_count"), F.lit("CRITICAL").alias("level"))
+
+
 def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, a CRITICAL alert at the tenth error of each 60-second span."""
     return error_bursts_of(_app(spark, data_dir))

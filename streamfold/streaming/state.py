@@ -173,3 +173,68 @@ def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0,
     if state_var:
         reader = reader.option("stateVarName", state_var)
     return reader.load(checkpoint)
+
+
+def _burst_step(key_cols: list[str], ts_col: str, tie_col: str, span_ms: int, threshold: int):
+    """Per key: buffer rows until the watermark passes them, then fold them in order into spans."""
+
+    def step(key, pdfs, state):
+        buf_ts: list[int] = []
+        buf_tie: list[str] = []
+        start, count = None, 0
+        if state.exists:
+            buf_ts, buf_tie, start, count = state.get
+            buf_ts, buf_tie = list(buf_ts or []), list(buf_tie or [])
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                buf_ts.extend(int(t) for t in pdf[ts_col])
+                buf_tie.extend(str(t) for t in pdf[tie_col])
+        watermark = state.getCurrentWatermarkMs()
+        ready = sorted((t, k) for t, k in zip(buf_ts, buf_tie) if t < watermark)
+        waiting = [(t, k) for t, k in zip(buf_ts, buf_tie) if t >= watermark]
+        alerts = []
+        for t, _ in ready:
+            if start is None or t >= start + span_ms:
+                start, count = t, 1
+            else:
+                count += 1
+            if count == threshold:
+                alerts.append((start, t))
+        if waiting:
+            state.update(([t for t, _ in waiting], [k for _, k in waiting], start, count))
+            state.setTimeoutTimestamp(min(t for t, _ in waiting))
+        elif start is not None and start + span_ms > watermark:
+            state.update(([], [], start, count))
+            state.setTimeoutTimestamp(start + span_ms)
+        else:
+            state.remove()
+        if alerts:
+            data = {c: [key[i]] * len(alerts) for i, c in enumerate(key_cols)}
+            data["span_start"] = [a[0] for a in alerts]
+            data["alert_ms"] = [a[1] for a in alerts]
+            yield pd.DataFrame(data)
+
+    return step
+
+
+def span_alerts(stream: DataFrame, keys: list[str], ts_ms: str, tie: str, span_ms: int, threshold: int,
+                delay: str) -> DataFrame:
+    """Per key, one alert at exactly the ``threshold``-th row of each self-anchored span, on event time.
+
+    The first row at ``t0`` opens ``[t0, t0 + span_ms)``; the next row at or
+    after its end opens a new span. Rows are buffered per key until the
+    watermark (``delay`` behind the latest event time) passes them, then
+    folded in ``(ts_ms, tie)`` order, so arrival order does not matter; a
+    span's state is dropped once the watermark passes its end. Output: the
+    key columns, ``span_start`` and ``alert_ms`` (epoch ms).
+    """
+    d = (stream.filter(F.col(ts_ms).isNotNull())
+         .withColumn("__event_time", F.timestamp_millis(ts_ms))
+         .withWatermark("__event_time", delay)
+         .select(*keys, ts_ms, F.col(tie).cast("string").alias(tie), "__event_time"))
+    key_types = ", ".join(f"{k} {d.schema[k].dataType.simpleString()}" for k in keys)
+    schema = f"{key_types}, span_start long, alert_ms long"
+    state_schema = "buf_ts array<long>, buf_tie array<string>, span_start long, span_count int"
+    return d.groupBy(*keys).applyInPandasWithState(
+        _burst_step(list(keys), ts_ms, tie, span_ms, threshold), schema, state_schema, "append",
+        "EventTimeTimeout")

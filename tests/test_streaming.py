@@ -268,3 +268,28 @@ def test_live_hot_pages_rank_closed_windows_like_batch(spark):
     batch = spark.createDataFrame(rows, "page_url string, timestamp long")
     want = sorted(tuple(r) for r in top_pages(batch, 2).collect())
     assert got == want and len(got) > 10
+
+
+def test_live_error_bursts_match_batch_for_out_of_order_rows(spark):
+    from streamfold.plans.logs import error_bursts_of, live_error_bursts
+
+    root = scratch_dir(spark, "test-bursts")
+    cols = ["service_name", "level", "timestamp", "log_id"]
+    # made-up log rows: twelve errors at 55..66 s for svc-a, arriving in shuffled files
+    base = BASE + 55_000
+    a = [("svc-a", "ERROR", base + i * 1000, f"a{i:02d}") for i in range(12)]
+    b = [("svc-b", "FATAL", BASE + i * 5000, f"b{i:02d}") for i in range(25)] + [("svc-b", "error", BASE, "bx")]
+    c = [("svc-a", "ERROR", base + 200_000 + i, f"c{i}") for i in range(10)] + [("svc-a", "INFO", base, "i0")]
+    rows = a + b + c
+    frames = [pd.DataFrame(rows[i::3], columns=cols) for i in range(3)]
+    frames.append(pd.DataFrame([("zz", "ERROR", BASE + 10_000 * MIN, "z")], columns=cols))
+    _write_files(f"{root}/src", frames)
+    stream = (spark.readStream.schema("service_name string, level string, timestamp long, log_id string")
+              .option("maxFilesPerTrigger", "1").parquet(f"{root}/src"))
+    alerts = live_error_bursts(stream, delay="1 hour", threshold=10)
+    run_available(write_once(alerts, f"{root}/out", f"{root}/cp"))
+    got = sorted(tuple(r) for r in read_folder_table(spark, f"{root}/out").collect())
+    batch = spark.createDataFrame(rows, "service_name string, level string, timestamp long, log_id string")
+    want = sorted(tuple(r) for r in error_bursts_of(batch, threshold=10).collect())
+    assert got == want
+    assert len(want) == 4
