@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.functions.metrics import finite_number, map_number, point_line
@@ -13,6 +13,7 @@ from streamfold.operators.models import score_with_previous_model, window_regres
 from streamfold.operators.scan import neighbor_row, running_last
 from streamfold.operators.windows import distinct_count, event_time, sliding, tumbling, window_values
 from streamfold.sources.tables import read_table
+from streamfold.streaming.state import silence_alerts
 
 ARRIVAL = ["kafka_partition", "kafka_offset"]
 LATEST = ["timestamp", "kafka_partition", "kafka_offset"]
@@ -540,6 +541,15 @@ def outage_alerts(spark: SparkSession, data_dir: str, delay_ms: int = 10_000, li
     """
     gauges = host_gauges(spark, data_dir)
     as_of = _hosts(spark, data_dir).select(F.max("timestamp")).scalar()
+    return outage_alerts_of(gauges, as_of, delay_ms, limit)
+
+
+def outage_alerts_of(gauges: DataFrame, as_of: int | Column, delay_ms: int = 10_000,
+                     limit: int = 61) -> DataFrame:
+    """Outage and recovery alerts from typed host gauges, with alerts after each host's last reading
+    running up to ``as_of`` (epoch ms, a number or a scalar column)."""
+    if not isinstance(as_of, Column):
+        as_of = F.lit(as_of)
     host = ["cluster_name", "host_ip"]
     times = gauges.groupBy(*host, "timestamp").agg(F.max("cpu_used_percent").alias("cpu"),
                                                    F.max("mem_used_percent").alias("mem"))
@@ -562,6 +572,25 @@ def outage_alerts(spark: SparkSession, data_dir: str, delay_ms: int = 10_000, li
         *host, "kind", "alert_time", "k", event_time("timestamp").alias("last_seen"), "cpu_used", "mem_used")
 
 
+def live_outage_alerts(readings: DataFrame, delay: str = "1 minute", every_ms: int = 10_000,
+                       limit: int = 61) -> DataFrame:
+    """Outage and recovery alerts of a stream of host readings, fired on event time.
+
+    Readings wait per host until the watermark (``delay`` behind the latest
+    reading) passes them; an outage alert for ``last + k * every_ms`` fires
+    once the watermark passes that time with no reading in between, and the
+    next reading emits the recovery. For the gaps the watermark has closed
+    the rows equal the batch job's; the batch job also closes the last gap at
+    the table's latest time.
+    """
+    gauges = host_gauges_of(readings).select("cluster_name", "host_ip", "timestamp",
+                                             F.col("cpu_used_percent").alias("cpu"),
+                                             F.col("mem_used_percent").alias("mem"))
+    alerts = silence_alerts(gauges, ["cluster_name", "host_ip"], "timestamp", every_ms, limit, delay)
+    return alerts.select("cluster_name", "host_ip", "kind", event_time("alert_ms").alias("alert_time"), "k",
+                         event_time("last_ms").alias("last_seen"), "cpu_used", "mem_used")
+
+
 OUTAGE_ALERTS_SQL = f"""
 WITH g AS ({HOST_GAUGES_SQL}),
 t AS (SELECT cluster_name, host_ip, timestamp, max(cpu_used_percent) AS cpu, max(mem_used_percent) AS mem

@@ -238,3 +238,86 @@ def span_alerts(stream: DataFrame, keys: list[str], ts_ms: str, tie: str, span_m
     return d.groupBy(*keys).applyInPandasWithState(
         _burst_step(list(keys), ts_ms, tie, span_ms, threshold), schema, state_schema, "append",
         "EventTimeTimeout")
+
+
+def _silence_step(key_cols: list[str], ts_col: str, every_ms: int, limit: int):
+    """Per key: readings wait for the watermark; silence after the last one raises timed alerts."""
+
+    def step(key, pdfs, state):
+        buf_ts, buf_cpu, buf_mem = [], [], []
+        last, cpu, mem, sent = None, None, None, 0
+        if state.exists:
+            buf_ts, buf_cpu, buf_mem, last, cpu, mem, sent = state.get
+            buf_ts, buf_cpu, buf_mem = list(buf_ts or []), list(buf_cpu or []), list(buf_mem or [])
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                buf_ts.extend(int(t) for t in pdf[ts_col])
+                buf_cpu.extend(None if pd.isna(v) else float(v) for v in pdf["cpu"])
+                buf_mem.extend(None if pd.isna(v) else float(v) for v in pdf["mem"])
+        watermark = state.getCurrentWatermarkMs()
+        ready: dict[int, list] = {}
+        waiting = []
+        for t, c, m in zip(buf_ts, buf_cpu, buf_mem):
+            if t < watermark:
+                at = ready.setdefault(t, [None, None])
+                at[0] = c if at[0] is None or (c is not None and c > at[0]) else at[0]
+                at[1] = m if at[1] is None or (m is not None and m > at[1]) else at[1]
+            else:
+                waiting.append((t, c, m))
+        out = []
+
+        def outages_before(end):
+            nonlocal sent
+            while last is not None and sent < limit and last + (sent + 1) * every_ms < end:
+                sent += 1
+                out.append(("outage", last + sent * every_ms, sent, last, cpu, mem))
+
+        for t in sorted(ready):
+            if last is not None:
+                outages_before(t)
+                if sent >= 1:
+                    out.append(("recovery", t, None, last, cpu, mem))
+            c, m = ready[t]
+            last, sent = t, 0
+            cpu = c if c is not None else cpu
+            mem = m if m is not None else mem
+        outages_before(watermark)
+        due = [t for t, _, _ in waiting]
+        if last is not None and sent < limit:
+            due.append(last + (sent + 1) * every_ms)
+        state.update(([w[0] for w in waiting], [w[1] for w in waiting], [w[2] for w in waiting],
+                      last, cpu, mem, sent))
+        if due:
+            state.setTimeoutTimestamp(min(due))
+        if out:
+            data = {c: [key[i]] * len(out) for i, c in enumerate(key_cols)}
+            for j, name in enumerate(["kind", "alert_ms", "k", "last_ms", "cpu_used", "mem_used"]):
+                data[name] = [o[j] for o in out]
+            frame = pd.DataFrame(data)
+            frame["k"] = frame["k"].astype("Int32")
+            yield frame
+
+    return step
+
+
+def silence_alerts(stream: DataFrame, keys: list[str], ts_ms: str, every_ms: int, limit: int,
+                   delay: str) -> DataFrame:
+    """Per key, alerts every ``every_ms`` of event-time silence (at most ``limit`` per gap) and a recovery.
+
+    ``stream`` holds ``keys``, ``ts_ms`` and the gauges ``cpu`` and ``mem``.
+    Readings are folded in time order once the watermark passes them; the
+    latest non-null gauges at or before the last reading ride along. Output:
+    the key columns, ``kind`` (outage or recovery), ``alert_ms``, ``k`` (null
+    for a recovery), ``last_ms``, ``cpu_used`` and ``mem_used``.
+    """
+    d = (stream.filter(F.col(ts_ms).isNotNull())
+         .withColumn("__event_time", F.timestamp_millis(ts_ms))
+         .withWatermark("__event_time", delay)
+         .select(*keys, ts_ms, F.col("cpu").cast("double"), F.col("mem").cast("double"), "__event_time"))
+    key_types = ", ".join(f"{k} {d.schema[k].dataType.simpleString()}" for k in keys)
+    schema = (f"{key_types}, kind string, alert_ms long, k int, last_ms long, cpu_used double, "
+              "mem_used double")
+    state_schema = ("buf_ts array<long>, buf_cpu array<double>, buf_mem array<double>, last_ms long, "
+                    "cpu double, mem double, sent int")
+    return d.groupBy(*keys).applyInPandasWithState(
+        _silence_step(list(keys), ts_ms, every_ms, limit), schema, state_schema, "append", "EventTimeTimeout")

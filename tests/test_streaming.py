@@ -293,3 +293,47 @@ def test_live_error_bursts_match_batch_for_out_of_order_rows(spark):
     want = sorted(tuple(r) for r in error_bursts_of(batch, threshold=10).collect())
     assert got == want
     assert len(want) == 4
+
+
+def _host_files(folder: str, batches: list[list[tuple]]) -> None:
+    import pyarrow.parquet as pq
+
+    os.makedirs(_local(folder), exist_ok=True)
+    schema = pa.schema([("name", pa.string()), ("timestamp", pa.int64()),
+                        ("fields", pa.map_(pa.string(), pa.string())), ("tags", pa.map_(pa.string(), pa.string()))])
+    for i, rows in enumerate(batches):
+        table = pa.table({"name": [r[0] for r in rows], "timestamp": [r[1] for r in rows],
+                          "fields": [list(r[2].items()) for r in rows], "tags": [list(r[3].items()) for r in rows]},
+                         schema=schema)
+        path = f"{_local(folder)}/part-{i:05d}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+
+
+def test_live_outage_alerts_fire_on_event_time_like_batch(spark):
+    from streamfold.plans.metrics import host_gauges_of, live_outage_alerts, outage_alerts_of
+
+    root = scratch_dir(spark, "test-outage")
+    # made-up machine readings: host h1 reports, goes silent 35 s, reports, then stops; h2 never stops long
+    h1 = {"cluster_name": "c1", "host_ip": "10.0.0.1"}
+    h2 = {"cluster_name": "c1", "host_ip": "10.0.0.2"}
+    rows = [("cpu", BASE, {"usedPercent": "40"}, h1), ("mem", BASE, {"usedPercent": "n/a"}, h1),
+            ("cpu", BASE + 1000, {"usedPercent": "NaN"}, h1), ("mem", BASE + 36_000, {"usedPercent": "70"}, h1),
+            ("cpu", BASE + 37_000, {"usedPercent": "41"}, h1), ("disk", BASE + 50_000, {"usedPercent": "1"}, h1)]
+    rows += [("load", BASE + i * 5000, {"load1": "1.5"}, h2) for i in range(20)]
+    files = [rows[3:], rows[:3],
+             # a far-future reading of another host, made up to move the watermark past every gap
+             [("cpu", BASE + 100 * MIN, {"usedPercent": "1"}, {"cluster_name": "c9", "host_ip": "x"})]]
+    _host_files(f"{root}/src", files)
+    stream = (spark.readStream.schema("name string, timestamp long, fields map<string,string>, "
+                                      "tags map<string,string>")
+              .option("maxFilesPerTrigger", "1").parquet(f"{root}/src"))
+    run_available(write_once(live_outage_alerts(stream, delay="0 seconds"), f"{root}/out", f"{root}/cp"))
+    got = sorted(tuple(r) for r in read_folder_table(spark, f"{root}/out").collect())
+
+    batch = spark.read.parquet(f"{root}/src")
+    want_df = outage_alerts_of(host_gauges_of(batch), BASE + 100 * MIN)
+    want = sorted(tuple(r) for r in want_df.filter(F.col("host_ip") != "x").collect())
+    assert got == want
+    kinds = [r[2] for r in got if r[1] == "10.0.0.1"]
+    assert kinds.count("recovery") == 1 and kinds.count("outage") == 3 + 61
