@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from streamfold.functions.metrics import finite_number, map_number, point_line
 from streamfold.operators.aggregate import extreme_row, mean_aggregate, value_histogram
@@ -348,6 +349,46 @@ WHERE v.enabled AND CASE v.operator WHEN 'GT' THEN m.value > v.threshold WHEN 'G
 """
 
 
+RULE_COLUMNS = ["rule_id", "rule_name", "metric_name", "operator", "threshold", "alert_level", "enabled",
+                "window_size_seconds", "updated_at"]
+
+
+def live_rule_alerts(readings: DataFrame, rules: DataFrame, versions_path: str, alerts_path: str,
+                     checkpoint: str) -> DataStreamWriter:
+    """A writer testing a reading stream against a rule stream, applying rule changes as they arrive.
+
+    Both streams run in one query. Each micro-batch first appends its rule
+    rows to the version table at ``versions_path`` (appending a batch again
+    after a restart is harmless: exact duplicate versions count once), then
+    tests its readings against every version known so far that holds at the
+    reading's time, and stores the alerts under ``<alerts_path>/batch_id=<n>``
+    with overwrite. The version table is small and broadcast once measured.
+    """
+    metric_cols = ["kafka_partition", "kafka_offset", "metric_name", "value", "host", "timestamp"]
+    reading = F.struct(*[F.col(c) for c in metric_cols])
+    rule = F.struct(*[F.col(c) for c in RULE_COLUMNS])
+    reading_type = readings.select(reading.alias("r")).schema["r"].dataType
+    rule_type = rules.select(rule.alias("r")).schema["r"].dataType
+    rule_schema = rules.select(*RULE_COLUMNS).schema
+    both = (readings.select(reading.alias("reading"), F.lit(None).cast(rule_type).alias("rule"))
+            .unionByName(rules.select(F.lit(None).cast(reading_type).alias("reading"), rule.alias("rule"))))
+    spark = readings.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.filter(F.col("rule").isNotNull()).select("rule.*").write.mode("append").parquet(versions_path)
+            versions = versions_with_validity(spark.read.schema(rule_schema).parquet(versions_path),
+                                              "rule_id", "updated_at")
+            metrics = batch.filter(F.col("reading").isNotNull()).select("reading.*")
+            (dynamic_rule_alerts_of(metrics, versions).write.mode("overwrite")
+             .parquet(f"{alerts_path.rstrip('/')}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    return both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+
+
 def asof_rule_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the latest version of every rule on its metric as of its time."""
     versions = rule_versions(spark, data_dir).select(

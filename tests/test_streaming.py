@@ -33,7 +33,7 @@ def _local(path: str) -> str:
 def _write_files(folder: str, frames: list[pd.DataFrame]) -> None:
     os.makedirs(_local(folder), exist_ok=True)
     for i, pdf in enumerate(frames):
-        pdf.to_parquet(f"{_local(folder)}/part-{i:05d}.parquet", index=False)
+        pdf.to_parquet(f"{_local(folder)}/part-{i:05d}.parquet", index=False, coerce_timestamps="us")
         os.utime(f"{_local(folder)}/part-{i:05d}.parquet", (1_000_000 + i, 1_000_000 + i))
 
 
@@ -337,3 +337,35 @@ def test_live_outage_alerts_fire_on_event_time_like_batch(spark):
     assert got == want
     kinds = [r[2] for r in got if r[1] == "10.0.0.1"]
     assert kinds.count("recovery") == 1 and kinds.count("outage") == 3 + 61
+
+
+def test_rule_stream_changes_apply_as_they_arrive(spark):
+    import datetime as dt
+
+    from streamfold.plans.metrics import RULE_COLUMNS, live_rule_alerts
+
+    root = scratch_dir(spark, "test-rules")
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rule_cols = RULE_COLUMNS
+    # made-up rule versions: r1 starts at GT 50, is raised to GT 80 at +10 min, then disabled at +20 min
+    v1 = ("r1", "cpu high", "cpu", "GT", 50.0, "WARN", True, 60, t0)
+    v2 = ("r1", "cpu high", "cpu", "GT", 80.0, "WARN", True, 60, t0 + dt.timedelta(minutes=10))
+    v3 = ("r1", "cpu high", "cpu", "GT", 80.0, "WARN", False, 60, t0 + dt.timedelta(minutes=20))
+    r2 = ("r2", "mem low", "mem", "lt", 10.0, "INFO", True, None, t0)
+    base = int(t0.timestamp() * 1000)
+    readings = [(0, i, "cpu", 60.0 + i, "h1", base + i * 5 * MIN) for i in range(6)] + [(0, 99, "mem", 1.0, "h1", base)]
+    mcols = ["kafka_partition", "kafka_offset", "metric_name", "value", "host", "timestamp"]
+    rule_frames = [pd.DataFrame([v1, r2], columns=rule_cols), pd.DataFrame([v2, v3, v2], columns=rule_cols)]
+    for f in rule_frames:
+        f["window_size_seconds"] = f["window_size_seconds"].astype("Int32")
+    _write_files(f"{root}/rules", rule_frames)
+    _write_files(f"{root}/metrics", [pd.DataFrame(readings[:1], columns=mcols), pd.DataFrame(readings[1:], columns=mcols)])
+    rules = spark.read.parquet(f"{root}/rules")
+    rule_stream = spark.readStream.schema(rules.schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/rules")
+    metric_stream = (spark.readStream.schema(spark.read.parquet(f"{root}/metrics").schema)
+                     .option("maxFilesPerTrigger", "1").parquet(f"{root}/metrics"))
+    run_available(live_rule_alerts(metric_stream, rule_stream, f"{root}/versions", f"{root}/alerts", f"{root}/cp"))
+    got = sorted((r["kafka_offset"], r["rule_id"], r["threshold"])
+                 for r in spark.read.parquet(f"{root}/alerts").collect())
+    # 60 fires against 50; 65 (+5 min) against 50; 70 and 75 are below 80; from +20 min r1 is disabled
+    assert got == [(0, "r1", 50.0), (1, "r1", 50.0)]
