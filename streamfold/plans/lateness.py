@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from streamfold.operators.watermarks import flag_late, with_marker_watermark, with_partition_watermark
 from streamfold.operators.windows import event_time, tumbling
+from streamfold.session import scratch_dir
+from streamfold.sources.files import read_routes, write_routes
 from streamfold.sources.tables import read_table
 
 
@@ -49,10 +51,17 @@ def split_late(pages: DataFrame, size_ms: int = 60000, delay_ms: int = 5000) ->
 
 
 def split_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows too late for their 1-minute window (watermark delay 5 s)."""
-    flagged = split_late(read_table(spark, data_dir, "page_access"))
-    return (flagged.filter("is_late")
-            .select("kafka_partition", "kafka_offset", "event_id", "timestamp", "window_start"))
+    """Rows too late for their 1-minute window (watermark delay 5 s), sent to the late output.
+
+    One write splits the pages: on-time rows stay in the main output, late
+    rows go to the late output, which is returned, read back.
+    """
+    flagged = split_late(read_table(spark, data_dir, "page_access")).select(
+        "kafka_partition", "kafka_offset", "event_id", "timestamp", "window_start",
+        F.when(F.col("is_late"), "late").otherwise("main").alias("output"))
+    path = scratch_dir(spark, "late-split")
+    write_routes(flagged, "output", path)
+    return read_routes(spark, path, flagged, "output", ["late"]).drop("output")
 
 
 SPLIT_LATE_ROWS_SQL = """

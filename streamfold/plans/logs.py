@@ -10,6 +10,8 @@ from streamfold.functions.text import fold_lines, is_blank, last_token, word_tok
 from streamfold.functions.times import parse_times
 from streamfold.operators.scan import neighbor_row, running_aggregate
 from streamfold.operators.windows import event_time, tumbling
+from streamfold.session import scratch_dir
+from streamfold.sources.files import read_routes, write_routes
 from streamfold.sources.tables import read_table
 from streamfold.streaming.state import span_alerts
 
@@ -72,8 +74,15 @@ def normalize_shipped(shipped: DataFrame) -> DataFrame:
 
 
 def normalize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shipped envelopes as typed log events, with a reject route for unparsable lines."""
-    return normalize_shipped(read_table(spark, data_dir, "shipped_logs"))
+    """Shipped envelopes as typed log events; unparsable lines go to their own reject output.
+
+    One write puts events and rejects in separate outputs (by route); both
+    are returned, read back.
+    """
+    events = normalize_shipped(read_table(spark, data_dir, "shipped_logs"))
+    path = scratch_dir(spark, "log-events")
+    write_routes(events, "route", path)
+    return read_routes(spark, path, events, "route")
 
 
 NORMALIZE_LOGS_SQL = r"""
@@ -220,8 +229,11 @@ def route_by_level(logs: DataFrame) -> DataFrame:
 
 
 def route_logs_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each log row on exactly one route: alert, warn or main."""
-    return route_by_level(_app(spark, data_dir)).select("log_id", "level", "route")
+    """Each log row on exactly one route (alert, warn or main), each route written to its own output."""
+    routed = route_by_level(_app(spark, data_dir)).select("log_id", "level", "route")
+    path = scratch_dir(spark, "log-routes")
+    write_routes(routed, "route", path)
+    return read_routes(spark, path, routed, "route")
 
 
 ROUTE_LOGS_BY_LEVEL_SQL = """
@@ -257,8 +269,18 @@ def level_minute_counts(logs: DataFrame) -> DataFrame:
 
 
 def log_level_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log counts per service, level (as written) and 1-minute window."""
-    return level_minute_counts(_app(spark, data_dir))
+    """Log counts per service, level (as written) and 1-minute window, written to the stats sink.
+
+    ERROR and FATAL rows are copied whole to an error side output; the
+    counts read only the columns they need and are written as the stats
+    table, which is returned, read back.
+    """
+    root = scratch_dir(spark, "log-level-stats")
+    logs = _app(spark, data_dir)
+    logs.filter(level_in(F.col("level"), *ERROR_LEVELS)).write.parquet(f"{root}/errors")
+    stats = level_minute_counts(logs)
+    stats.write.parquet(f"{root}/stats")
+    return spark.read.schema(stats.schema).parquet(f"{root}/stats")
 
 
 LOG_LEVEL_STATS_SQL = """

@@ -11,7 +11,8 @@ from streamfold.functions.json import ORDER_FIELDS, decode_columns, register_jso
 from streamfold.operators.joins import window_join
 from streamfold.operators.windows import distinct_count, event_time, tumbling
 from streamfold.session import scratch_dir
-from streamfold.sources.tables import read_table, spread_for_cpu
+from streamfold.sources.files import read_routes, write_routes
+from streamfold.sources.tables import read_declared, read_table, spread_for_cpu
 
 DECODE_FIELDS = tuple(f for f in ORDER_FIELDS
                       if f[1] not in ("product_id", "product_name", "payment_method"))
@@ -83,8 +84,17 @@ def clean(messages: DataFrame) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order message routed clean or rejected, with the reason and raw text for rejects."""
-    return clean(_messages(spark, data_dir))
+    """Every order message routed clean or rejected, with the reason and raw text for rejects.
+
+    The messages are read with their declared schema; one write puts the
+    clean rows in the detail table (``route=clean``) and the rejects, with
+    raw text and reason, in the quarantine output (``route=reject``). Both
+    are returned, read back.
+    """
+    routed = clean(read_declared(spark, data_dir, "order_messages"))
+    path = scratch_dir(spark, "order-routes")
+    write_routes(routed, "route", path)
+    return read_routes(spark, path, routed, "route")
 
 
 CLEAN_ORDERS_SQL = f"""

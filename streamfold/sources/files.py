@@ -69,3 +69,24 @@ def watch_files(spark: SparkSession, path: str, schema: str, once: bool = True,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def write_routes(df: DataFrame, route: str, path: str, fmt: str = "parquet") -> None:
+    """Write every route of ``df`` to its own output, ``<path>/<route>=<value>``, in one pass.
+
+    Rows with a null route land in the table format's null partition.
+    """
+    df.write.mode("errorifexists").partitionBy(route).format(fmt).save(path)
+
+
+def read_routes(spark: SparkSession, path: str, like: DataFrame, route: str,
+                routes: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read outputs written by ``write_routes`` back with the columns and types of ``like``.
+
+    ``routes`` limits the read to those outputs; the filter on the route
+    column prunes the other folders before any file is opened.
+    """
+    df = spark.read.schema(like.schema).format(fmt).load(path)
+    if routes is not None:
+        df = df.filter(F.col(route).isin(*routes))
+    return df.select(*like.columns)

@@ -43,6 +43,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of one named table with its declared schema (columns not declared are not read)."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
