@@ -13,6 +13,7 @@ from streamfold.operators.windows import event_time, tumbling
 from streamfold.session import scratch_dir
 from streamfold.sources.files import read_routes, write_routes
 from streamfold.sources.tables import read_table
+from streamfold.streaming.sinks import bulk_write, folder_store, save_dead_letters
 from streamfold.streaming.state import span_alerts
 
 ERROR_LEVELS = ("ERROR", "FATAL")
@@ -387,9 +388,22 @@ def triage(cluster_logs: DataFrame) -> DataFrame:
         F.col("tags.class_name").alias("class_name"), "tags")
 
 
+def send_to_index(spark: SparkSession, docs: DataFrame, batch_size: int = 2000,
+                  max_request_bytes: int = 5 * 1024 * 1024, retries: int = 3) -> str:
+    """Send index documents in bulk requests (at most ``batch_size`` actions and ``max_request_bytes``),
+    retrying failed requests; requests that keep failing are saved as dead letters. Returns the work folder
+    holding ``store`` and ``dead``."""
+    root = scratch_dir(spark, "search-index")
+    send = folder_store(f"{root}/store", max_request_bytes=max_request_bytes, id_col="doc_id")
+    save_dead_letters(bulk_write(docs, send, "doc_id", batch_size=batch_size, retries=retries), f"{root}/dead")
+    return root
+
+
 def triage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster log rows kept for the search index, time cut to seconds."""
-    return triage(read_table(spark, data_dir, "cluster_logs")).drop("tags")
+    """Cluster log rows kept for the search index, time cut to seconds, sent to a daily index."""
+    triaged = triage(read_table(spark, data_dir, "cluster_logs"))
+    send_to_index(spark, index_documents(triaged))
+    return triaged.drop("tags")
 
 
 TRIAGE_LOGS_SQL = """
@@ -417,8 +431,10 @@ def index_documents(triaged: DataFrame, prefix: str = "cluster-warn-logs-") -> D
 
 
 def index_log_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search-index documents for the triaged cluster logs."""
-    return index_documents(triage(read_table(spark, data_dir, "cluster_logs")))
+    """Search-index documents for the triaged cluster logs, sent in bulk requests with retries."""
+    docs = index_documents(triage(read_table(spark, data_dir, "cluster_logs")))
+    send_to_index(spark, docs)
+    return docs
 
 
 def reshape_nested_tags(spark: SparkSession, data_dir: str) -> DataFrame:

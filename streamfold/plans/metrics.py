@@ -13,7 +13,9 @@ from streamfold.operators.joins import asof_versions, broadcast_if_small, versio
 from streamfold.operators.models import score_with_previous_model, window_regressions
 from streamfold.operators.scan import neighbor_row, running_last
 from streamfold.operators.windows import distinct_count, event_time, sliding, tumbling, window_values
-from streamfold.sources.tables import read_table
+from streamfold.session import scratch_dir
+from streamfold.sources.tables import read_table, save_table
+from streamfold.streaming.sinks import bulk_write, folder_store, save_dead_letters
 from streamfold.streaming.state import silence_alerts
 
 ARRIVAL = ["kafka_partition", "kafka_offset"]
@@ -98,7 +100,9 @@ def kv_hash_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host a hash from metric name to its latest value, as a cache would hold it."""
     d = _metrics(spark, data_dir).filter(F.col("value").isNotNull())
     latest = extreme_row(d, ["host", "metric_name"], _order(*LATEST), ["value"])
-    return latest.select(F.concat(F.lit("host:"), "host").alias("key"), F.col("metric_name").alias("field"), "value")
+    entries = latest.select(F.concat(F.lit("host:"), "host").alias("key"), F.col("metric_name").alias("field"),
+                            "value")
+    return save_table(spark, entries, scratch_dir(spark, "host-hashes"))
 
 
 KV_HASH_SNAPSHOT_SQL = """
@@ -525,9 +529,11 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                               F.col("host"), F.col("metric_name"), F.col("value").cast("string"),
                               F.col("operator"), F.col("threshold").cast("string"),
                               F.date_format("alert_time", "yyyy-MM-dd HH:mm:ss"))
-    return alerts.join(targets, "rule_id").select(
+    outbox = message_key(alerts.join(targets, "rule_id").select(
         "kafka_partition", "kafka_offset", "rule_id", "target_id", F.lit("text").alias("msg_type"),
-        content.alias("content"))
+        content.alias("content")))
+    written = save_table(spark, outbox, scratch_dir(spark, "alert-outbox"))
+    return written.drop("msg_key")
 
 
 def message_key(outbox: DataFrame) -> DataFrame:
@@ -656,13 +662,23 @@ FROM e WHERE next_ts IS NOT NULL AND timestamp + 10000 < next_ts
 """
 
 
-def metric_points_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host readings as time-series point lines; a blank measurement fails the job."""
+def metric_points_export(spark: SparkSession, data_dir: str, batch_size: int = 5000,
+                         max_request_bytes: int = 5 * 1024 * 1024) -> DataFrame:
+    """Host readings as time-series points, sent to the metrics store in batches; a blank measurement fails.
+
+    Points go out in requests of at most ``batch_size`` lines, retried on
+    failure; requests that keep failing are kept as dead letters. The points
+    are returned.
+    """
     d = _hosts(spark, data_dir)
     blank = F.col("name").isNull() | (F.trim("name") == "")
     name = F.when(blank, F.raise_error(F.lit("a metric point needs a measurement name"))).otherwise(F.col("name"))
-    return d.select(name.alias("name"), "timestamp",
-                    point_line(name, F.col("tags"), F.col("fields"), F.col("timestamp")).alias("line"))
+    points = d.select(name.alias("name"), "timestamp",
+                      point_line(name, F.col("tags"), F.col("fields"), F.col("timestamp")).alias("line"))
+    root = scratch_dir(spark, "metric-points")
+    store = folder_store(f"{root}/store", max_request_bytes=max_request_bytes, payload_col="line", index_col=None)
+    save_dead_letters(bulk_write(points, store, "line", batch_size=batch_size), f"{root}/dead")
+    return points
 
 
 def filter_cluster_tag(spark: SparkSession, data_dir: str, cluster: str = "core") -> DataFrame:

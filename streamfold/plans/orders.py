@@ -12,7 +12,7 @@ from streamfold.operators.joins import window_join
 from streamfold.operators.windows import distinct_count, event_time, tumbling
 from streamfold.session import scratch_dir
 from streamfold.sources.files import read_routes, write_routes
-from streamfold.sources.tables import read_declared, read_table, spread_for_cpu
+from streamfold.sources.tables import read_declared, read_table, save_table, spread_for_cpu
 
 DECODE_FIELDS = tuple(f for f in ORDER_FIELDS
                       if f[1] not in ("product_id", "product_name", "payment_method"))
@@ -143,7 +143,8 @@ def order_window_stats(orders: DataFrame, positive_only: bool = False, drop_null
 
 def order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product category and 5-minute window: orders, quantity, amount, distinct buyers."""
-    return order_window_stats(clean_rows(spark, data_dir))
+    stats = order_window_stats(clean_rows(spark, data_dir))
+    return save_table(spark, stats, scratch_dir(spark, "order-stats"))
 
 
 ORDER_STATS_SQL = f"""

@@ -12,7 +12,7 @@ from streamfold.operators.scan import running_aggregate
 from streamfold.operators.windows import (distinct_count, event_time, rewindow, sessions, sliding,
                                           tumbling)
 from streamfold.session import scratch_dir
-from streamfold.sources.tables import read_stream, read_table
+from streamfold.sources.tables import read_stream, read_table, save_table
 from streamfold.streaming.runner import run_available
 from streamfold.streaming.sinks import latest_rows, store_updates
 
@@ -130,7 +130,8 @@ def dedup_hashed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduped_page_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard statistics after dropping redeliveries."""
-    return category_minute_stats(dedup_page_events_of(_pages(spark, data_dir)))
+    stats = category_minute_stats(dedup_page_events_of(_pages(spark, data_dir)))
+    return save_table(spark, stats, scratch_dir(spark, "deduped-page-view-stats"))
 
 
 DEDUPED_PAGE_VIEW_STATS_SQL = PAGE_VIEW_STATS_SQL.replace(
@@ -252,9 +253,8 @@ SELECT page_url, count(*) AS views FROM page_access WHERE page_url IS NOT NULL G
 
 def daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct visitors per UTC day and URL."""
-    d = _pages(spark, data_dir).filter(F.col("page_url").isNotNull() & F.col("user_id").isNotNull())
-    return (d.groupBy(F.to_date(event_time("timestamp")).alias("day"), "page_url")
-            .agg(F.count_distinct("user_id").alias("uv")))
+    sets = save_table(spark, visitor_sets_of(_pages(spark, data_dir)), scratch_dir(spark, "visitor-sets"))
+    return sets.groupBy("day", "page_url").agg(F.count(F.lit(1)).alias("uv"))
 
 
 DAILY_UV_SQL = """
@@ -263,11 +263,17 @@ FROM page_access WHERE page_url IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL
 """
 
 
+def visitor_sets_of(pages: DataFrame) -> DataFrame:
+    """Per UTC day and URL, the set of visitor ids: one row per set key and member, with day and URL."""
+    d = pages.filter(F.col("page_url").isNotNull() & F.col("user_id").isNotNull())
+    key = F.concat(F.lit("uv:"), F.date_format(event_time("timestamp"), "yyyyMMdd"), F.lit(":"), F.col("page_url"))
+    return d.select(key.alias("key"), F.col("user_id").alias("member"),
+                    F.to_date(event_time("timestamp")).alias("day"), "page_url").distinct()
+
+
 def daily_visitor_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-day visitor set store: one row per set key and member."""
-    d = _pages(spark, data_dir).filter(F.col("page_url").isNotNull() & F.col("user_id").isNotNull())
-    key = F.concat(F.lit("uv:"), F.date_format(event_time("timestamp"), "yyyyMMdd"), F.lit(":"), F.col("page_url"))
-    return d.select(key.alias("key"), F.col("user_id").alias("member")).distinct()
+    return visitor_sets_of(_pages(spark, data_dir)).select("key", "member")
 
 
 DAILY_VISITOR_SETS_SQL = """

@@ -43,6 +43,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def save_table(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the Parquet table at ``path`` (replacing it) and return the table read back.
+
+    Writing the same rows again leaves the table as it was, so a retried
+    job does not duplicate its output.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Batch read of one named table with its declared schema (columns not declared are not read)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

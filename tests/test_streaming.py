@@ -369,3 +369,24 @@ def test_rule_stream_changes_apply_as_they_arrive(spark):
                  for r in spark.read.parquet(f"{root}/alerts").collect())
     # 60 fires against 50; 65 (+5 min) against 50; 70 and 75 are below 80; from +20 min r1 is disabled
     assert got == [(0, "r1", 50.0), (1, "r1", 50.0)]
+
+
+def test_replayed_changes_leave_current_orders_unchanged(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from streamfold.operators.cdc import latest_change
+    from streamfold.plans.lake import merge_into_state
+
+    t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    schema = ("order_id bigint, order_date timestamp, customer_name string, product_name string, "
+              "price decimal(10,2), order_status string, op string, source_ts timestamp, seq bigint")
+    # made-up change records: an insert, an update, a delete of another order and an exact duplicate
+    rows = [(1, t, "Ann", "pen", Decimal("1.50"), "PAID", "c", t, 1), (1, t, "Ann", "pen", Decimal("1.50"), "SHIPPED", "u", t, 3),
+            (2, t, "Bo", None, Decimal("9.00"), "PAID", "r", t, 2), (2, t, "Bo", None, Decimal("9.00"), "PAID", "d", t, 4),
+            (2, t, "Bo", None, Decimal("9.00"), "PAID", "d", t, 4)]
+    changes = spark.createDataFrame(rows, schema)
+    state = latest_change(changes, "order_id", "seq")
+    replayed = merge_into_state(state, changes.filter("seq >= 3"))
+    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, state.collect()))
+    assert sorted(r["seq"] for r in state.collect()) == [3, 4]
