@@ -15,6 +15,7 @@ from streamfold.session import scratch_dir
 from streamfold.sources.tables import read_stream, read_table, save_table
 from streamfold.streaming.runner import run_available
 from streamfold.streaming.sinks import latest_rows, store_updates
+from streamfold.streaming.state import first_within, running_counts
 
 HOUR_MS = 3_600_000
 DEDUP_TTL_MS = 36 * HOUR_MS
@@ -121,6 +122,28 @@ WHERE w.kept
 """
 
 
+def live_dedup_page_events(pages: DataFrame, delay: str = "15 minutes") -> DataFrame:
+    """The 36-hour event-id deduplication on a page stream, in event-time order.
+
+    Each id's memory lives in keyed state (on disk with the RocksDB state
+    store, saved with every checkpoint) and leaves it once the watermark
+    passes 36 hours after the kept row; rows wait until the watermark passes
+    them so the first row by event time is the one kept.
+    """
+    return first_within(pages, ["event_id"], "timestamp", ["kafka_partition", "kafka_offset"], DEDUP_TTL_MS, delay)
+
+
+def live_running_page_views(pages: DataFrame, delay: str = "15 minutes") -> DataFrame:
+    """Every page view with the running view count of its URL, counted in event-time order on a stream.
+
+    The count per URL is keyed state saved with the checkpoint, so after a
+    forced stop and restart the stream continues the counts exactly.
+    """
+    d = pages.filter(F.col("page_url").isNotNull()).select("kafka_partition", "kafka_offset", "page_url", "timestamp")
+    counted = running_counts(d, ["page_url"], "timestamp", ["kafka_partition", "kafka_offset"], delay, "pv")
+    return counted.select("kafka_partition", "kafka_offset", "page_url", "pv")
+
+
 def dedup_hashed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 36-hour deduplication keyed on a 64-bit hash of the event id."""
     pages = _pages(spark, data_dir)

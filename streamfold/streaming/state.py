@@ -9,6 +9,7 @@ key has; rows of one micro-batch are folded chunk by chunk.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -321,3 +322,107 @@ def silence_alerts(stream: DataFrame, keys: list[str], ts_ms: str, every_ms: int
                     "cpu double, mem double, sent int")
     return d.groupBy(*keys).applyInPandasWithState(
         _silence_step(list(keys), ts_ms, every_ms, limit), schema, state_schema, "append", "EventTimeTimeout")
+
+
+# ------------------------------------------------------------ rows released in event-time order
+
+ORDERED_STATE = "buf_ts array<long>, buf_tie array<string>, buf_row array<string>, mark long, count long"
+
+
+def _tie_order(text: str, names: list[str]) -> tuple:
+    """Typed sort key of a JSON tie record; nulls (omitted members) sort first."""
+    values = json.loads(text)
+    return tuple((0, 0) if values.get(n) is None else (1, values[n]) for n in names)
+
+
+def _ordered_step(key_cols: list[str], ts_col: str, tie_col: str, fold: str, ttl_ms: int, tie_names: list[str]):
+    """Per key: rows wait until the watermark passes them, then are folded in (time, tie) order.
+
+    ``fold="first_within"`` keeps a row when no row was kept in the last
+    ``ttl_ms`` (the kept row's time is the mark); ``fold="running_count"``
+    emits every row with the count of rows so far.
+    """
+
+    def step(key, pdfs, state):
+        buf_ts, buf_tie, buf_row, mark, count = [], [], [], None, 0
+        if state.exists:
+            buf_ts, buf_tie, buf_row, mark, count = state.get
+            buf_ts, buf_tie, buf_row = list(buf_ts or []), list(buf_tie or []), list(buf_row or [])
+            count = count or 0
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                buf_ts.extend(int(t) for t in pdf[ts_col])
+                buf_tie.extend(pdf[tie_col].astype(str))
+                buf_row.extend(pdf["__row"])
+        watermark = state.getCurrentWatermarkMs()
+        rows = list(zip(buf_ts, buf_tie, buf_row))
+        ready = sorted((r for r in rows if r[0] < watermark), key=lambda r: (r[0], _tie_order(r[1], tie_names)))
+        waiting = [r for r in rows if r[0] >= watermark]
+        out_rows, out_counts = [], []
+        for t, _, row in ready:
+            if fold == "first_within":
+                if mark is None or t >= mark + ttl_ms:
+                    mark = t
+                    out_rows.append(row)
+            else:
+                count += 1
+                out_rows.append(row)
+                out_counts.append(count)
+        if waiting:
+            state.update(([r[0] for r in waiting], [r[1] for r in waiting], [r[2] for r in waiting], mark, count))
+            state.setTimeoutTimestamp(min(r[0] for r in waiting))
+        elif fold == "first_within" and mark is not None and mark + ttl_ms > watermark:
+            state.update(([], [], [], mark, count))
+            state.setTimeoutTimestamp(mark + ttl_ms)
+        elif fold == "first_within":
+            state.remove()
+        else:
+            state.update(([], [], [], mark, count))
+        if out_rows:
+            data = {c: [key[i]] * len(out_rows) for i, c in enumerate(key_cols)}
+            data["__row"] = out_rows
+            data["__count"] = out_counts if fold != "first_within" else [None] * len(out_rows)
+            frame = pd.DataFrame(data)
+            frame["__count"] = frame["__count"].astype("Int64")
+            yield frame
+
+    return step
+
+
+def _ordered(stream: DataFrame, keys: list[str], ts_ms: str, tie: list[str], delay: str, fold: str,
+             ttl_ms: int) -> DataFrame:
+    cols = stream.columns
+    d = (stream.filter(F.col(ts_ms).isNotNull())
+         .withColumn("__event_time", F.timestamp_millis(ts_ms))
+         .withWatermark("__event_time", delay)
+         .select(*keys, ts_ms, F.to_json(F.struct(*[F.col(c) for c in tie])).alias("__tie"),
+                 F.to_json(F.struct(*[F.col(c) for c in cols])).alias("__row"), "__event_time"))
+    key_types = ", ".join(f"{k} {d.schema[k].dataType.simpleString()}" for k in keys)
+    out = d.groupBy(*keys).applyInPandasWithState(
+        _ordered_step(list(keys), ts_ms, "__tie", fold, ttl_ms, list(tie)), f"{key_types}, __row string, __count long",
+        ORDERED_STATE, "append", "EventTimeTimeout")
+    row_type = stream.select(F.struct(*[F.col(c) for c in cols]).alias("r")).schema["r"].dataType
+    return out.select(F.from_json("__row", row_type).alias("__r"), "__count").select("__r.*", "__count")
+
+
+def first_within(stream: DataFrame, keys: list[str], ts_ms: str, tie: list[str], ttl_ms: int,
+                 delay: str) -> DataFrame:
+    """Per key, the rows kept by a time-to-live memory, released in event-time order.
+
+    The first row is kept and remembered for ``ttl_ms`` of event time; rows
+    before the memory runs out are dropped and do not extend it. Rows wait
+    in state until the watermark (``delay`` behind the latest time) passes
+    them, so ``(ts_ms, *tie)`` order decides, not arrival; a key's memory
+    leaves state once the watermark passes its end.
+    """
+    return _ordered(stream, keys, ts_ms, tie, delay, "first_within", ttl_ms).drop("__count")
+
+
+def running_counts(stream: DataFrame, keys: list[str], ts_ms: str, tie: list[str], delay: str,
+                   out: str = "count") -> DataFrame:
+    """Every row with the number of rows of its key so far in ``(ts_ms, *tie)`` order, this one included.
+
+    Rows wait in state until the watermark passes them and are then counted
+    in order, so a restarted stream continues exactly where it stopped.
+    """
+    return _ordered(stream, keys, ts_ms, tie, delay, "running_count", 0).withColumnRenamed("__count", out)

@@ -390,3 +390,42 @@ def test_replayed_changes_leave_current_orders_unchanged(spark):
     replayed = merge_into_state(state, changes.filter("seq >= 3"))
     assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, state.collect()))
     assert sorted(r["seq"] for r in state.collect()) == [3, 4]
+
+
+def _page_frames(rows):
+    cols = ["event_id", "page_url", "timestamp", "kafka_partition", "kafka_offset"]
+    return pd.DataFrame(rows, columns=cols).astype({"kafka_partition": "int32", "kafka_offset": "int64"})
+
+
+def test_live_dedup_and_running_counts_match_batch(spark):
+    from streamfold.operators.dedup import dedup_ttl
+    from streamfold.operators.scan import running_aggregate
+    from streamfold.plans.pages import DEDUP_TTL_MS, live_dedup_page_events, live_running_page_views
+
+    root = scratch_dir(spark, "test-ordered")
+    hour = 60 * MIN
+    # made-up page events: e1 redelivered inside and after 36 hours, out of arrival order; offsets 9 and 10
+    rows = [("e1", "/a", BASE + 40 * hour, 0, 10), ("e1", "/a", BASE, 0, 9), ("e2", "/b", BASE + 5, 1, 100),
+            ("e1", "/a", BASE + 10 * hour, 0, 11), ("e2", "/a", BASE + 5, 1, 99), ("e3", None, BASE + 7, 0, 12),
+            ("e1", "/a", BASE + 77 * hour, 1, 5)]
+    _write_files(f"{root}/src", [_page_frames(rows[:3]), _page_frames(rows[3:]),
+                                 # a far-future event, made up to move the watermark past every row
+                                 _page_frames([("zz", "/z", BASE + 1000 * hour, 9, 1)])])
+    schema = "event_id string, page_url string, timestamp long, kafka_partition int, kafka_offset long"
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{root}/src")
+
+    run_available(write_once(live_dedup_page_events(stream(), "0 seconds"), f"{root}/dedup", f"{root}/cp1"))
+    run_available(write_once(live_running_page_views(stream(), "0 seconds"), f"{root}/counts", f"{root}/cp2"))
+    batch = spark.createDataFrame(rows, schema)
+    kept = sorted(tuple(r) for r in read_folder_table(spark, f"{root}/dedup").filter("event_id <> 'zz'")
+                  .select("event_id", "kafka_partition", "kafka_offset").collect())
+    want = sorted(tuple(r) for r in dedup_ttl(batch, "event_id", "timestamp", ["kafka_partition", "kafka_offset"],
+                                               DEDUP_TTL_MS).select("event_id", "kafka_partition", "kafka_offset").collect())
+    assert kept == want == [("e1", 0, 9), ("e1", 0, 10), ("e1", 1, 5), ("e2", 1, 99), ("e3", 0, 12)]
+    counts = sorted(tuple(r) for r in read_folder_table(spark, f"{root}/counts").filter("page_url <> '/z'").collect())
+    want_counts = running_aggregate(batch.filter("page_url IS NOT NULL"), ["page_url"],
+                                    ["timestamp", "kafka_partition", "kafka_offset"], F.lit(1).cast("bigint"), "pv")
+    assert counts == sorted(tuple(r) for r in want_counts.select("kafka_partition", "kafka_offset", "page_url", "pv")
+                            .collect())
