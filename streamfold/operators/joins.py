@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 DEFAULT_BROADCAST_ROWS = 100_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -76,16 +76,18 @@ def lookup_join(df: DataFrame, key: str, fetch: Callable[[object], list[dict]],
 
     ``fetch(key)`` returns a list of dicts matching ``result_schema`` (which
     must include ``key``); each task runs at most ``concurrency`` requests at
-    once. A lookup that takes longer than ``timeout_s`` is reported as a row
-    with ``lookup_error`` set instead of blocking the task. Keys are looked up
-    once each and joined back; no match gives no row.
+    once. A lookup that takes longer than ``timeout_s`` (or fails) is reported
+    as a row with ``lookup_error`` set; the task neither waits for it nor
+    for the pool at the end. Keys are looked up once each and joined back;
+    no match gives no row.
     """
     schema = result_schema if isinstance(result_schema, StructType) else StructType.fromDDL(result_schema)
-    out_schema = StructType(schema.fields).add("lookup_error", "string")
+    out_schema = StructType([*schema.fields, StructField("lookup_error", StringType())])
     names = [f.name for f in schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with futures.ThreadPoolExecutor(max_workers=concurrency) as pool:
+        pool = futures.ThreadPoolExecutor(max_workers=concurrency)
+        try:
             for batch in batches:
                 keys = batch[key].tolist()
                 jobs = {k: pool.submit(fetch, k) for k in keys}
@@ -95,8 +97,14 @@ def lookup_join(df: DataFrame, key: str, fetch: Callable[[object], list[dict]],
                         for hit in job.result(timeout=timeout_s) or []:
                             rows.append({**{n: hit.get(n) for n in names}, "lookup_error": None})
                     except futures.TimeoutError:
+                        job.cancel()
                         rows.append({**{n: None for n in names}, key: k, "lookup_error": "timeout"})
+                    except Exception as exc:
+                        rows.append({**{n: None for n in names}, key: k,
+                                     "lookup_error": f"{type(exc).__name__}: {exc}"[:500]})
                 yield pd.DataFrame(rows, columns=[*names, "lookup_error"])
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
 
     found = df.select(key).dropna().distinct().mapInPandas(run, out_schema)
     return df.join(found, key)

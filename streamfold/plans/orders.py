@@ -207,8 +207,16 @@ def order_messages_json(orders: DataFrame) -> DataFrame:
 
 
 def publish_order_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean orders as JSON messages for the output topic."""
-    return order_messages_json(clean_rows(spark, data_dir))
+    """Clean orders as JSON messages, written to the output topic and returned as written.
+
+    The topic here is a folder of JSON records (key, value and position);
+    a stream of the same messages goes to Kafka with
+    ``streamfold.sources.topics.write_topic``.
+    """
+    messages = order_messages_json(clean_rows(spark, data_dir))
+    path = scratch_dir(spark, "order-topic")
+    messages.write.json(path)
+    return spark.read.schema(messages.schema).json(path)
 
 
 def queue_envelopes(orders: DataFrame) -> DataFrame:

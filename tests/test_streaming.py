@@ -429,3 +429,29 @@ def test_live_dedup_and_running_counts_match_batch(spark):
                                     ["timestamp", "kafka_partition", "kafka_offset"], F.lit(1).cast("bigint"), "pv")
     assert counts == sorted(tuple(r) for r in want_counts.select("kafka_partition", "kafka_offset", "page_url", "pv")
                             .collect())
+
+
+def test_lookup_join_reports_timeouts_and_drops_misses(spark):
+    import time as _time
+
+    from streamfold.operators.joins import lookup_join
+
+    # a made-up store: "slow" never answers in time, "gone" has no rules, "bad" raises
+    def fetch(k):
+        if k == "slow":
+            _time.sleep(5)
+        if k == "bad":
+            raise ConnectionError("store unreachable")
+        if k == "gone":
+            return []
+        return [{"metric": k, "rule_id": f"r-{k}"}]
+
+    df = spark.createDataFrame([("cpu", 1), ("cpu", 2), ("slow", 3), ("gone", 4), ("bad", 5), (None, 6)],
+                               "metric string, n int")
+    start = _time.monotonic()
+    got = sorted(tuple(r) for r in lookup_join(df, "metric", fetch, "metric string, rule_id string",
+                                               concurrency=2, timeout_s=0.5)
+                 .select("n", "rule_id", "lookup_error").collect())
+    assert _time.monotonic() - start < 30
+    assert got == [(1, "r-cpu", None), (2, "r-cpu", None), (3, None, "timeout"),
+                   (5, None, "ConnectionError: store unreachable")]
