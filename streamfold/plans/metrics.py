@@ -15,6 +15,7 @@ from streamfold.operators.scan import neighbor_row, running_last
 from streamfold.operators.windows import distinct_count, event_time, sliding, tumbling, window_values
 from streamfold.session import scratch_dir
 from streamfold.sources.tables import read_table, save_table
+from streamfold.streaming.refresh import RefreshingTable
 from streamfold.streaming.sinks import bulk_write, folder_store, save_dead_letters
 from streamfold.streaming.state import silence_alerts
 
@@ -492,6 +493,22 @@ def field_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_threshold_alerts_of(_hosts(spark, data_dir), read_table(spark, data_dir, "field_rules"))
 
 
+def live_field_alerts(readings: DataFrame, rules: RefreshingTable, path: str, checkpoint: str) -> DataStreamWriter:
+    """A writer raising field-threshold alerts on a reading stream against a rule table reloaded on a schedule.
+
+    Each micro-batch takes the rule copy loaded most recently; once it is
+    older than the table's interval it is read again, and the new copy
+    replaces the old one entirely (rules removed from the table stop
+    alerting). Alerts go to ``<path>/batch_id=<n>`` with overwrite.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        (field_threshold_alerts_of(batch, rules.current()).write.mode("overwrite")
+         .parquet(f"{path.rstrip('/')}/batch_id={batch_id}"))
+
+    return readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+
+
 FIELD_THRESHOLD_ALERTS_SQL = """
 WITH r AS (SELECT id AS rule_id, name, measurement, TRY_CAST(trim(thresholds) AS DOUBLE) AS threshold FROM field_rules),
 j AS (SELECT h.*, r.rule_id, r.measurement, r.threshold, TRY_CAST(h.fields[r.measurement] AS DOUBLE) AS value

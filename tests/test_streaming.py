@@ -455,3 +455,34 @@ def test_lookup_join_reports_timeouts_and_drops_misses(spark):
     assert _time.monotonic() - start < 30
     assert got == [(1, "r-cpu", None), (2, "r-cpu", None), (3, None, "timeout"),
                    (5, None, "ConnectionError: store unreachable")]
+
+
+def test_field_rules_reload_replaces_rules(spark):
+    from streamfold.plans.metrics import live_field_alerts
+    from streamfold.streaming.refresh import RefreshingTable
+
+    root = scratch_dir(spark, "test-field-rules")
+    tags = {"cluster_name": "c1", "host_ip": "10.0.0.1"}
+    batches = [[("cpu", BASE + i, {"usedPercent": "95"}, tags)] for i in range(3)]
+    _host_files(f"{root}/src", batches)
+    versions = [[(1, "cpu", "usedPercent", "90")], [(2, "cpu", "usedPercent", " 99 ")], [(3, "mem", "usedPercent", "1")]]
+    clock = [0.0]
+    served = []
+
+    def load():
+        served.append(len(served))
+        return spark.createDataFrame(versions[min(served[-1], 2)], "id int, name string, measurement string, "
+                                                                   "thresholds string")
+
+    def tick():
+        clock[0] += 60.0
+        return clock[0] - 60.0
+
+    rules = RefreshingTable(load, every_s=60, clock=tick)
+    stream = (spark.readStream.schema("name string, timestamp long, fields map<string,string>, tags map<string,string>")
+              .option("maxFilesPerTrigger", "1").parquet(f"{root}/src"))
+    run_available(live_field_alerts(stream, rules, f"{root}/out", f"{root}/cp"))
+    got = sorted((r["batch_id"], r["rule_id"]) for r in spark.read.parquet(f"{root}/out").collect())
+    # batch 0 meets rule 1 (95 > 90); batch 1 meets the reloaded rule 2 (95 < 99); rule 3 watches another metric
+    assert got == [(0, 1)]
+    assert rules.loads == 3
