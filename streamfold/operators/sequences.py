@@ -128,15 +128,34 @@ def with_following_within(df: DataFrame, keys: Sequence[str], ts: str, tie: Sequ
                           within_ms: int, carry: Sequence[str], out: str) -> DataFrame:
     """Add ``out``: this row and every later row of the key with ``ts`` before ``ts + within``.
 
-    The array is sorted by ``(ts, *tie)``; it only spans one time bound, so its
-    size is bounded by the rows a key has inside that bound.
+    The array is sorted by ``(ts, *tie)``. Rows are gathered per key and
+    time bucket of width ``within_ms`` (one sorted list per bucket), and each
+    row takes the lists of its own and the next bucket, which hold every row
+    it can reach; so a key with many rows spreads over its buckets, and an
+    array is bounded by the rows the key has inside two buckets.
     """
-    entry = F.struct(F.col(ts), *[F.col(c) for c in tie], *[F.col(c) for c in carry if c not in (ts, *tie)])
-    w = Window.partitionBy(*keys).orderBy(ts).rangeBetween(0, within_ms - 1)
+    keys = list(keys)
+    extra = [c for c in carry if c not in (ts, *tie)]
+    entry = F.struct(F.col(ts), *[F.col(c) for c in tie], *[F.col(c) for c in extra])
+    d = df.withColumn("__bucket", F.floor(F.col(ts) / F.lit(within_ms)))
+    lists = d.groupBy(*keys, "__bucket").agg(F.array_sort(F.collect_list(entry)).alias("__list"))
+    renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
+
+    def side(suffix: str) -> DataFrame:
+        return lists.select(*[F.col(k).alias(f"{renamed[k]}{suffix}") for k in keys],
+                            F.col("__bucket").alias(f"__b{suffix}"), F.col("__list").alias(f"__l{suffix}"))
+
+    same, nxt = side("0"), side("1")
+    on_same = [d[k].eqNullSafe(same[f"{renamed[k]}0"]) for k in keys] + [d["__bucket"] == same["__b0"]]
+    joined = d.join(same, on_same, "left")
+    on_next = [joined[k].eqNullSafe(nxt[f"{renamed[k]}1"]) for k in keys] + [joined["__bucket"] + 1 == nxt["__b1"]]
+    joined = joined.join(nxt, on_next, "left")
+    empty = F.array_sort(F.filter(F.col("__l0"), lambda x: F.lit(False)))
+    span = F.concat(F.coalesce(F.col("__l0"), empty), F.coalesce(F.col("__l1"), empty))
     me = F.struct(F.col(ts), *[F.col(c) for c in tie])
-    d = df.withColumn("__me", me).withColumn("__span", F.array_sort(F.collect_list(entry).over(w)))
-    later = F.filter("__span", lambda x: F.struct(*[x[c] for c in (ts, *tie)]) >= F.col("__me"))
-    return d.withColumn(out, later).drop("__me", "__span")
+    later = F.filter(span, lambda x: (F.struct(*[x[c] for c in (ts, *tie)]) >= me)
+                     & (x[ts] < F.col(ts) + F.lit(within_ms)))
+    return joined.select(*df.columns, later.alias(out))
 
 
 def match_timeouts(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str,

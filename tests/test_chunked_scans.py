@@ -97,3 +97,16 @@ def test_fused_totals_and_previous_match_windows(spark):
             .withColumn("s", F.coalesce(F.sum("v").over(run), F.lit(0.0)))
             .withColumn("p_ts", F.lag("ts").over(w)).withColumn("p_v", F.lag("v").over(w)))
     assert _collect(got, ["id", "n", "s", "p_ts", "p_v"]) == _collect(want, ["id", "n", "s", "p_ts", "p_v"])
+
+
+def test_following_within_matches_brute_force(spark):
+    from streamfold.operators.sequences import with_following_within
+
+    rows = _rows(8)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["id"]: [(x["ts"], x["id"], x["v"]) for x in r["f"]]
+           for r in with_following_within(df, ["k"], "ts", ["id"], 7, ["v"], "f").collect()}
+    for k, ts, i, v, _ in rows:
+        want = sorted((t2, i2, v2) for k2, t2, i2, v2, _ in rows
+                      if k2 == k and (t2, i2) >= (ts, i) and t2 < ts + 7)
+        assert got[i] == want
