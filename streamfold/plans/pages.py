@@ -13,7 +13,7 @@ from streamfold.operators.windows import (distinct_count, event_time, rewindow,
                                           tumbling)
 from streamfold.session import scratch_dir
 from streamfold.sources.tables import read_stream, read_table, save_table
-from streamfold.streaming.runner import run_available
+from streamfold.streaming.runner import run_available, use_rocksdb_state
 from streamfold.streaming.sinks import latest_rows, store_updates
 from streamfold.streaming.state import first_within, running_counts
 
@@ -130,6 +130,7 @@ def live_dedup_page_events(pages: DataFrame, delay: str = "15 minutes") -> DataF
     passes 36 hours after the kept row; rows wait until the watermark passes
     them so the first row by event time is the one kept.
     """
+    use_rocksdb_state(pages.sparkSession)
     return first_within(pages, ["event_id"], "timestamp", ["kafka_partition", "kafka_offset"], DEDUP_TTL_MS, delay)
 
 

@@ -11,13 +11,18 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (needed by ``transformWithState``), unless a provider is set.
 
-    RocksDB keeps state on local disk with incremental checkpoints, so state
-    larger than executor memory survives and recovers after a lost executor.
+    RocksDB keeps state on local disk; with changelog checkpointing (turned
+    on here unless set) each checkpoint uploads only the batch's changes, so
+    state larger than executor memory is saved every batch and recovers
+    after a lost executor.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, None) is None:
+        spark.conf.set(changelog, "true")
 
 
 def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
