@@ -387,11 +387,13 @@ def page_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGE_SESSIONS_SQL = """
 WITH g AS (
   SELECT user_id, timestamp, page_url,
-         CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) <= 300000
+         kafka_partition, kafka_offset,
+         CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp, kafka_partition,
+                                                    kafka_offset) <= 300000
               THEN 0 ELSE 1 END AS new_session
   FROM page_access WHERE user_id IS NOT NULL
 ), s AS (
-  SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY timestamp
+  SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY timestamp, kafka_partition, kafka_offset
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g
 )
 SELECT user_id, epoch_ms(min(timestamp)) AS session_start, epoch_ms(max(timestamp) + 300000) AS session_end,
