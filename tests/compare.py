@@ -62,7 +62,7 @@ def assert_same_rows(df, data_dir: str, sql: str, require_rows: bool = True) ->
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     want = [tuple(_norm(v) for v in r) for r in expected]
     if require_rows:
-        assert want, "the reference SQL returned no rows"
+        assert want, "the SQL statement returned no rows"
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     got.sort(key=_key)
     want.sort(key=_key)
