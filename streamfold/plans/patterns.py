@@ -143,8 +143,13 @@ FROM page_access WHERE user_id IS NOT NULL
 # ------------------------------------------------------------------ payments
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments with exact duplicate rows counted once and null amounts dropped."""
-    return read_table(spark, data_dir, "txn_events").distinct().filter(F.col("amount").isNotNull())
+    """Payments with exact duplicate rows counted once and null amounts dropped.
+
+    Rows that share a transaction id are copies, so one row per id is kept;
+    the shuffle is keyed on the id alone.
+    """
+    return (read_table(spark, data_dir, "txn_events").filter(F.col("amount").isNotNull())
+            .dropDuplicates(["transaction_id"]))
 
 
 def match_repeated(spark: SparkSession, data_dir: str, small: float = 10.0, times: int = 3,
