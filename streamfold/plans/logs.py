@@ -9,6 +9,7 @@ from streamfold.functions.logs import SHIPPED_HEAD, extract_fields, level_in, tr
 from streamfold.functions.text import fold_lines, is_blank, last_token, word_tokens
 from streamfold.functions.times import parse_times
 from streamfold.operators.scan import neighbor_row, running_aggregate
+from streamfold.operators.sequences import with_first_later
 from streamfold.operators.windows import event_time, tumbling
 from streamfold.session import scratch_dir
 from streamfold.sources.files import read_routes, write_routes
@@ -304,15 +305,17 @@ FROM app_logs GROUP BY ALL
 """
 
 
-def error_bursts_of(logs: DataFrame, span_ms: int = 60_000, threshold: int = 10) -> DataFrame:
+def error_bursts_of(logs: DataFrame, span_ms: int = 60_000, threshold: int = 10,
+                    max_run: int = 100_000) -> DataFrame:
     """One CRITICAL alert at exactly the ``threshold``-th error of a self-anchored span.
 
     The first error opens ``[t0, t0 + span)``; the next error at or after its
     end opens a new span. Errors more than a span apart always open a new span,
-    so the ordered errors are first cut at such gaps, and only the runs between
-    gaps are folded, each as one sorted array. The cut and the run numbers are
-    chunked scans per service and hour, so a busy service spreads over tasks;
-    only a run of errors that never pauses for a whole span is one array.
+    so the ordered errors are first cut at such gaps into runs (chunked scans
+    per service and hour, so a busy service spreads over tasks). A run of at
+    most ``max_run`` errors is folded as one sorted array; a longer run (a
+    service that never pauses for a whole span) is resolved without gathering
+    it: see ``long_run_alerts``.
     """
     errors = logs.filter(level_in(F.col("level"), *ERROR_LEVELS)).select("service_name", "timestamp", "log_id")
     order = ["timestamp", "log_id"]
@@ -320,8 +323,11 @@ def error_bursts_of(logs: DataFrame, span_ms: int = 60_000, threshold: int = 10)
     d = neighbor_row(errors, ["service_name"], order, hour, ["timestamp"], "previous", "__prev_")
     cut = F.coalesce(F.col("timestamp") - F.col("__prev_timestamp") >= span_ms, F.lit(True))
     runs = running_aggregate(d.withColumn("__cut", cut.cast("int")), ["service_name"], order, F.col("__cut"),
-                             "__run", agg="sum", chunk=hour)
-    grouped = runs.groupBy("service_name", "__run").agg(
+                             "__run", agg="sum", chunk=hour).drop("__prev_timestamp", "__cut")
+    sizes = runs.groupBy("service_name", "__run").agg(F.count(F.lit(1)).alias("__size"))
+    sized = runs.join(sizes, ["service_name", "__run"])
+    short, long = sized.filter(F.col("__size") <= max_run), sized.filter(F.col("__size") > max_run)
+    grouped = short.groupBy("service_name", "__run").agg(
         F.array_sort(F.collect_list(F.struct(F.col("timestamp").alias("t"), F.col("log_id")))).alias("__rows"))
     fold = F.expr(
         "aggregate(__rows, named_struct('start', CAST(NULL AS BIGINT), 'cnt', 0, "
@@ -332,12 +338,81 @@ def error_bursts_of(logs: DataFrame, span_ms: int = 60_000, threshold: int = 10)
         f"ELSE named_struct('start', acc.start, 'cnt', acc.cnt + 1, 'out', CASE WHEN acc.cnt + 1 = {int(threshold)} "
         "THEN concat(acc.out, array(named_struct('span_start', acc.start, 'alert_time', x.t))) ELSE acc.out END) END, "
         "acc -> acc.out)")
-    alerts = grouped.select("service_name", F.explode(fold).alias("a"))
-    return alerts.select("service_name", event_time("a.span_start").alias("span_start"),
-                         event_time("a.alert_time").alias("alert_time"),
+    alerts = (grouped.select("service_name", F.explode(fold).alias("a"))
+              .select("service_name", F.col("a.span_start").alias("span_start"), F.col("a.alert_time").alias("alert_time")))
+    if max_run is not None and _has_rows(long):
+        alerts = alerts.unionByName(long_run_alerts(long.drop("__size"), span_ms, threshold))
+    return alerts.select("service_name", event_time("span_start").alias("span_start"),
+                         event_time("alert_time").alias("alert_time"),
                          F.lit(threshold).cast("bigint").alias("error_count"), F.lit("CRITICAL").alias("level"))
 
 
+def _has_rows(df: DataFrame) -> bool:
+    return bool(df.limit(1).count())
+
+
+def long_run_alerts(runs: DataFrame, span_ms: int, threshold: int) -> DataFrame:
+    """Alerts of long error runs without gathering a run in one place.
+
+    Errors are numbered within their (service, run) in (time, id) order. Each
+    error's successor is the first error at or after its time plus the span,
+    found with the chunked first-later lookup over the errors and one probe
+    row per error. Span starts are the successors reached from the run's
+    first error, found by pointer doubling: every round adds the nodes one
+    jump further and squares the jumps, so a run with n spans takes about
+    log2(n) rounds of joins; each round's tables are written under the work
+    folder to cut the lineage. A span alerts when the error ``threshold - 1``
+    places after its start still falls inside it. Output: ``service_name``,
+    ``span_start`` and ``alert_time`` in epoch ms.
+    """
+    spark = runs.sparkSession
+    keys = ["service_name", "__run"]
+    hour = F.floor(F.col("timestamp") / 3_600_000)
+    order = ["timestamp", "log_id"]
+    numbered = running_aggregate(runs, keys, order, F.lit(1).cast("bigint"), "__i", agg="sum", chunk=hour)
+    root = scratch_dir(spark, "burst-spans")
+    numbered.write.parquet(f"{root}/errors")
+    numbered = spark.read.parquet(f"{root}/errors")
+
+    real = numbered.select(*keys, "timestamp", F.lit(1).alias("__kind"), "log_id", "__i", F.lit(None).cast("bigint").alias("__src"))
+    probes = numbered.select(*keys, (F.col("timestamp") + F.lit(span_ms)).alias("timestamp"), F.lit(0).alias("__kind"),
+                             F.lit(None).cast("string").alias("log_id"), F.lit(None).cast("bigint").alias("__i"),
+                             F.col("__i").alias("__src"))
+    found = with_first_later(real.unionByName(probes), keys, ["timestamp", "__kind", "log_id"], F.col("__kind") == 1,
+                             ["__i"], "__nx", chunk=hour)
+    jumps = found.filter(F.col("__kind") == 0).select(*keys, F.col("__src").alias("__from"),
+                                                      F.col("__nx.__i").alias("__to"))
+    jumps.write.parquet(f"{root}/jumps-0")
+    jumps = spark.read.parquet(f"{root}/jumps-0")
+    starts = numbered.filter(F.col("__i") == 1).select(*keys, F.col("__i").alias("__node"))
+    starts.write.parquet(f"{root}/starts-0")
+    starts = spark.read.parquet(f"{root}/starts-0")
+    known = starts.count()
+    for k in range(1, 64):
+        on = [starts[c] == jumps[c] for c in keys] + [starts["__node"] == jumps["__from"]]
+        reached = (starts.join(jumps, on).filter(jumps["__to"].isNotNull())
+                   .select(*[starts[c] for c in keys], jumps["__to"].alias("__node")))
+        grown = starts.unionByName(reached).distinct()
+        grown.write.parquet(f"{root}/starts-{k}")
+        grown = spark.read.parquet(f"{root}/starts-{k}")
+        total = grown.count()
+        starts = grown
+        if total == known:
+            break
+        known = total
+        a, b = jumps.alias("a"), jumps.alias("b")
+        squared = a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in keys] + [F.col("a.__to") == F.col("b.__from")],
+                         "left").select(*[F.col(f"a.{c}") for c in keys], F.col("a.__from"), F.col("b.__to"))
+        squared.write.parquet(f"{root}/jumps-{k}")
+        jumps = spark.read.parquet(f"{root}/jumps-{k}")
+
+    at = numbered.select(*keys, F.col("__i").alias("__node"), F.col("timestamp").alias("__start"))
+    nth = numbered.select(*keys, (F.col("__i") - F.lit(threshold - 1)).alias("__node"), F.col("timestamp").alias("__nth"))
+    spans = starts.join(at, [*keys, "__node"]).join(nth, [*keys, "__node"])
+    return spans.filter(F.col("__nth") < F.col("__start") + F.lit(span_ms)).select(
+        "service_name", F.col("__start").alias("span_start"), F.col("__nth").alias("alert_time"))
+
+
 def live_error_bursts(logs: DataFrame, delay: str = "1 minute", span_ms: int = 60_000,
                       threshold: int = 10) -> DataFrame:
     """The error-burst alerts of a log stream, with spans closed on event time.

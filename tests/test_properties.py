@@ -105,3 +105,14 @@ def test_sequence_matches_match_model(spark, rows):
     got_next = sorted((r["n"], r["__next"]["n"]) for r in nexts.collect())
     got_follow = sorted((r["n"], r["__b"]["n"]) for r in follows.collect())
     assert (got_next, got_follow) == _sequence_model(rows, 10)
+
+
+@SETTINGS
+@given(errors_strategy)
+def test_long_runs_resolved_by_doubling_match_model(spark, rows):
+    data = [(s, "ERROR" if e else "INFO", BASE + t * 1000, f"id{i:03d}") for i, (s, t, e) in enumerate(rows)]
+    df = spark.createDataFrame(data, "service_name string, level string, timestamp long, log_id string")
+    got = sorted((r["service_name"], (r["s"] - BASE) // 1000, (r["a"] - BASE) // 1000) for r in error_bursts_of(
+        df, span_ms=20_000, threshold=3, max_run=2).select(
+        "service_name", F.unix_millis("span_start").alias("s"), F.unix_millis("alert_time").alias("a")).collect())
+    assert got == _bursts_model(rows, 20, 3)
