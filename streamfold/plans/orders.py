@@ -162,8 +162,8 @@ FROM ({CLEAN_ROWS_SQL}) WHERE create_time IS NOT NULL GROUP BY ALL
 ORDER_STATS_SCRIPT = (
     "SET spark.sql.session.timeZone = UTC",
     "CREATE OR REPLACE TEMPORARY VIEW order_events AS "
-    "SELECT category, user_id, total_amount, timestamp_millis(create_time) AS order_time FROM {source} "
-    "WHERE create_time IS NOT NULL",
+    "SELECT * FROM (SELECT category, user_id, total_amount, timestamp_millis(create_time) AS order_time "
+    "FROM {source} WHERE create_time IS NOT NULL) WATERMARK order_time DELAY OF INTERVAL 5 SECONDS",
     "CREATE TABLE {sink} (window_start TIMESTAMP, window_end TIMESTAMP, category STRING, orders BIGINT, "
     "amount DOUBLE, buyers BIGINT) USING parquet LOCATION '{location}'",
     "INSERT INTO {sink} SELECT window.start, window.end, category, count(*), sum(total_amount), "
@@ -183,7 +183,13 @@ def run_statements(spark: SparkSession, statements, **names: str) -> None:
 
 
 def sql_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positive-amount order window statistics, run as a script of SQL statements."""
+    """The positive-amount order window statistics, run as a script of SQL statements.
+
+    The script sets the session time zone, declares the order events with
+    their event time and a 5-second watermark (which takes effect when the
+    source is a stream), declares the sink table and fills it; every
+    statement runs in order before the insert.
+    """
     tag = uuid.uuid4().hex[:12]
     source, sink = f"clean_orders_{tag}", f"order_stats_sink_{tag}"
     location = scratch_dir(spark, "sql-order-stats")
