@@ -486,3 +486,23 @@ def test_field_rules_reload_replaces_rules(spark):
     # batch 0 meets rule 1 (95 > 90); batch 1 meets the reloaded rule 2 (95 < 99); rule 3 watches another metric
     assert got == [(0, 1)]
     assert rules.loads == 3
+
+
+def test_routes_go_to_their_own_outputs_and_tables_rewrite_idempotently(spark):
+    from streamfold.sources.files import read_routes, write_routes
+    from streamfold.sources.tables import save_table
+
+    root = scratch_dir(spark, "test-routes")
+    df = spark.createDataFrame([(1, "clean"), (2, "reject"), (3, "clean"), (4, None)], "id int, route string")
+    write_routes(df, "route", f"{root}/routes")
+    folders = sorted(os.listdir(_local(f"{root}/routes")))
+    assert [f for f in folders if f.startswith("route=")] == ["route=__HIVE_DEFAULT_PARTITION__", "route=clean",
+                                                              "route=reject"]
+    rejects = read_routes(spark, f"{root}/routes", df, "route", ["reject"])
+    assert "PartitionFilters: [isnotnull(route" in rejects._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in rejects.collect()] == [(2, "reject")]
+    assert sorted((r["id"], r["route"]) for r in read_routes(spark, f"{root}/routes", df, "route").collect()) == \
+        [(1, "clean"), (2, "reject"), (3, "clean"), (4, None)]
+    first = sorted(map(tuple, save_table(spark, df, f"{root}/table").collect()))
+    again = sorted(map(tuple, save_table(spark, df, f"{root}/table").collect()))
+    assert first == again == sorted(map(tuple, df.collect()))
