@@ -53,7 +53,6 @@ def _checkpoint_root(spark: SparkSession) -> str:
             "jobs keep their work tables and checkpoints there")
     root = tempfile.mkdtemp(prefix="streamfold-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

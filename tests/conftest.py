@@ -14,11 +14,7 @@ from streamfold.session import make_session
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = make_session("local[4]", app="streamfold-tests", shuffle_partitions=8,
-                           conf={"spark.sql.adaptive.coalescePartitions.enabled": "true"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="streamfold-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+                           conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="streamfold-tests-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
