@@ -6,12 +6,15 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamfold.llm.chat import format_chats, message_records, parse, unescape
+from streamfold.llm.decontamination import benchmark_matches
 from streamfold.llm.exact import exact_duplicates
+from streamfold.llm.html import extract_main_text
 from streamfold.llm.language_model import language_scores
+from streamfold.llm.lines import repeated_lines
 from streamfold.llm.mixing import mix_sources
 from streamfold.llm.simhash import near_duplicates
 from streamfold.llm.toxicity import fit_toxicity, score_toxicity
@@ -22,10 +25,15 @@ from streamfold.sources.tables import read_table
 MIX_WEIGHTS, MIX_BUDGET, MIX_MOST = (5, 2, 1), 1.5, 2.0
 
 
+def n_words(text: str) -> Column:
+    """Number of words of a text; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix at 150% of the corpus takes from each document, with sources weighted 5, 2, 1."""
     docs = read_table(spark, data_dir, "documents")
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).alias("size"))
+    sized = docs.select("doc_id", "source", n_words("text").alias("size"))
     return mix_sources(sized, MIX_WEIGHTS, MIX_BUDGET, MIX_MOST).drop("copies")
 
 
@@ -77,3 +85,19 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold_of("doc_id") == 1).alias("held_out"))
     return language_scores(docs, "held_out")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each page and its length."""
+    return (extract_main_text(read_table(spark, data_dir, "pages"), out="text")
+            .withColumn("n_chars", F.length("text").cast("bigint")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item with at most one edit per 20 characters."""
+    return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line of a document that resembles an earlier one at a word similarity of 0.8 or more."""
+    return repeated_lines(read_table(spark, data_dir, "documents"))

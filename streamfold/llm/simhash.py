@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from streamfold.llm.components import connected_components
-from streamfold.llm.work import saved
+from streamfold.llm.work import first_of_each, saved
 
 #: Shingles whose bits are counted at a time; bounds memory for very long texts.
 BLOCK = 1 << 16
@@ -75,6 +75,15 @@ def fingerprint_links(prints: DataFrame, column: str, max_bits: int) -> DataFram
     return links.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).select("a", "b").distinct()
 
 
+def _components(docs: DataFrame, key: str, text: str, words: int, max_bits: int) -> DataFrame:
+    """Each row's ``(id, print, fingerprint_bits, root)``: ``root`` is its group's smallest fingerprint."""
+    prints = saved(with_fingerprint(docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("print"),
+                                                F.col(text).alias("text")), words=words).drop("text"), "fingerprints")
+    roots = connected_components(fingerprint_links(prints, "fingerprint_bits", max_bits))
+    return (prints.join(roots.withColumnRenamed("node", "fingerprint_bits"), "fingerprint_bits", "left")
+            .withColumn("root", F.coalesce("root", "fingerprint_bits")))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3,
                     max_bits: int = 2) -> DataFrame:
     """Groups of near-duplicate documents: one row per row of ``docs``.
@@ -89,15 +98,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     name unless its group has no other. An empty table gives no rows; other
     columns of ``docs`` are not read.
     """
-    prints = saved(with_fingerprint(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), words=words)
-                   .drop("text"), "fingerprints")
-    links = fingerprint_links(prints, "fingerprint_bits", max_bits)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint_bits")
-    classes = (prints.groupBy("fingerprint_bits").agg(F.min("id").alias("first"))
-               .join(roots, "fingerprint_bits", "left")
-               .withColumn("root", F.coalesce("root", "fingerprint_bits")))
-    names = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = classes.join(names, "root").select("fingerprint_bits", "component_id")
-    return (prints.join(named, "fingerprint_bits")
+    rows = _components(docs, key, text, words, max_bits)
+    names = rows.groupBy("root").agg(F.min("id").alias("component_id"))
+    return (rows.join(names, "root")
             .select(F.col("id").alias(key), F.lpad(F.lower(F.hex("fingerprint_bits")), 16, "0").alias("fingerprint"),
                     "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3,
+                         max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row of each group that ``near_duplicates`` finds: the one with the smallest key.
+
+    Of rows that share that key, one stays. All columns pass through.
+    """
+    rows = _components(docs, key, text, words, max_bits)
+    order = F.struct(F.col("id").isNull(), "id", "print")
+    kept = rows.groupBy("root").agg(F.min(order).alias("kept")).select(F.col("kept.id").alias("__id"), F.col("kept.print").alias("__print"))
+    own = F.xxhash64(docs[text])
+    return first_of_each(docs.join(kept, docs[key].eqNullSafe(kept["__id"]) & (own == kept["__print"])),
+                         ["__id", "__print"]).drop("__id", "__print")

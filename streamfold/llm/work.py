@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamfold.session import scratch_dir
@@ -21,3 +21,9 @@ def fold_of(key: str | Column, folds: int = 5) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo ``folds`` (a null key counts as empty text)."""
     key = F.col(key) if isinstance(key, str) else key
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def first_of_each(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each value of ``keys``; meant for keys that few rows share, as the others are equal."""
+    return (df.withColumn("__nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
+            .filter("__nth = 1").drop("__nth"))
