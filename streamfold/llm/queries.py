@@ -17,6 +17,7 @@ from streamfold.llm.language_model import language_scores
 from streamfold.llm.lines import repeated_lines
 from streamfold.llm.mixing import mix_sources
 from streamfold.llm.simhash import near_duplicates
+from streamfold.llm.substrings import remove_repeats
 from streamfold.llm.toxicity import fit_toxicity, score_toxicity
 from streamfold.llm.work import fold_of
 from streamfold.sources.tables import read_table
@@ -101,3 +102,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of a document that resembles an earlier one at a word similarity of 0.8 or more."""
     return repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that start anywhere else in the corpus."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents"), length=200)
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("bigint").alias("n_removed"),
+                       F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
