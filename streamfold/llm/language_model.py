@@ -17,7 +17,7 @@ from streamfold.llm.work import saved
 #: Bytes of text worked on at a time, and entries of a count table that a task holds before it passes them on.
 BLOCK, HELD = 1 << 22, 1 << 21
 #: Most grams in a table that executors receive at once, and most words.
-SLICE, FREQUENT = 1 << 22, 1 << 17
+SLICE, FREQUENT = 1 << 21, 1 << 17
 #: Ends a text as a token; no word holds white space.
 END_TOKEN = b"\n"
 
@@ -149,8 +149,9 @@ def _tree_scores(docs: DataFrame, table: DataFrame, depth: int) -> DataFrame:
     slices = max(1, math.ceil(table.count() / SLICE))
     scored = None
     for number in range(slices):
-        part = table.filter(F.pmod("gram", F.lit(slices)) == number).toPandas().sort_values("gram")
-        model = docs.sparkSession.sparkContext.broadcast((part["gram"].to_numpy(), part["log_p"].to_numpy()))
+        part = table.filter(F.pmod("gram", F.lit(slices)) == number).toArrow()
+        order = np.argsort(part["gram"].to_numpy())
+        model = docs.sparkSession.sparkContext.broadcast((part["gram"].to_numpy()[order], part["log_p"].to_numpy()[order]))
 
         def score(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
             keys, values = model.value
@@ -199,8 +200,8 @@ def _word_scores(docs: DataFrame) -> DataFrame:
     """
     counts = saved(word_counts(docs), "word-counts")
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    table = dict(zip(map(bytes, common["word"]), common["n"].tolist()))
+    common = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    table = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
     shared, under = docs.sparkSession.sparkContext.broadcast(table), tokens + 0.5 * (kinds + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -122,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                .orderBy(F.desc(F.abs(F.log(p / q)) * F.sqrt(F.greatest(p, q))), "term").limit(terms))
     buckets = np.array(sorted(r["term"] for r in telling.select("term").collect()), np.int64)
     wanted = F.array(*[F.lit(int(b)) for b in buckets])
-    kept = sample.select("label", F.array_intersect("terms", wanted).alias("terms")).toPandas()
+    kept = sample.select("label", F.array_intersect("terms", wanted).alias("terms")).toArrow().to_pandas()
     kept = kept.assign(terms=[np.searchsorted(buckets, t).tolist() for t in kept["terms"]])
     kept = kept.assign(order=kept["terms"].map(str)).sort_values(["label", "order"])
     return ToxicityModel(buckets, *fit_machine(kept["terms"].tolist(), kept["label"].to_numpy(float), len(buckets)))
