@@ -141,6 +141,37 @@ def weighted_tree(grams: DataFrame, depth: int) -> DataFrame:
     return _bits(grams).join(mixed, "node").groupBy("gram").agg(F.sum(F.log10(chance)).alias("log_p"))
 
 
+class GramTable:
+    """Values by gram for many lookups at once: each gram lies at its hashed slot or soon after it."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray) -> None:
+        self.bits = max(4, (2 * len(grams)).bit_length())
+        at, left = self._slots(grams), np.arange(len(grams))
+        holder = np.full(1 << self.bits, -1, np.int64)
+        while len(left):
+            free = left[holder[at[left]] < 0]
+            holder[at[free]] = free
+            left = left[holder[at[left]] != left]
+            at[left] = (at[left] + 1) & ((1 << self.bits) - 1)
+        self.grams = np.where(holder < 0, -1, grams[holder] if len(grams) else -1)
+        self.values = np.where(holder < 0, 0.0, values[holder] if len(grams) else 0.0)
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        mixed = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        """The value of each gram; 0 for those that the table lacks."""
+        at = self._slots(grams)
+        there = self.grams[at]
+        left = np.flatnonzero((there != grams) & (there >= 0))
+        while len(left):
+            at[left] = (at[left] + 1) & ((1 << self.bits) - 1)
+            there = self.grams[at[left]]
+            left = left[(there != grams[left]) & (there >= 0)]
+        return self.values[at]
+
+
 def _tree_scores(docs: DataFrame, table: DataFrame, depth: int) -> DataFrame:
     """Sum of the gram scores of each text as ``(id, print, score)``, one row per distinct document.
 
@@ -150,18 +181,14 @@ def _tree_scores(docs: DataFrame, table: DataFrame, depth: int) -> DataFrame:
     scored = None
     for number in range(slices):
         part = table.filter(F.pmod("gram", F.lit(slices)) == number).toArrow()
-        order = np.argsort(part["gram"].to_numpy())
-        model = docs.sparkSession.sparkContext.broadcast((part["gram"].to_numpy()[order], part["log_p"].to_numpy()[order]))
+        model = docs.sparkSession.sparkContext.broadcast(GramTable(part["gram"].to_numpy(), part["log_p"].to_numpy()))
 
         def score(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            keys, values = model.value
             for batch in batches:
                 sums = np.zeros(batch.num_rows)
                 texts = [t or b"" for t in batch.column(2).cast(pa.binary()).to_pylist()]
                 for grams, owners in text_grams(texts, depth):
-                    at = np.minimum(np.searchsorted(keys, grams), max(len(keys) - 1, 0))
-                    found = np.where(keys[at] == grams, values[at], 0.0) if len(keys) else np.zeros(len(grams))
-                    sums += np.bincount(owners, found, batch.num_rows)
+                    sums += np.bincount(owners, model.value(grams), batch.num_rows)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sums)], ["id", "print", "part"])
 
         kind = docs.schema["id"].dataType.simpleString()
