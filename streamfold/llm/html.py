@@ -49,6 +49,7 @@ def page_lines(html: str | None) -> list[tuple[str, int, bool]]:
 
     A line is the text between block-level tags, with character references
     decoded and white space made single. Elements left open end with the one around them.
+    A page with a marked article has no other lines.
     """
     lines: list[tuple[str, int, bool]] = []
     open_tags: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # name, block, around, in an article
@@ -88,7 +89,7 @@ def page_lines(html: str | None) -> list[tuple[str, int, bool]]:
                 block = blocks
             open_tags.append((tag, block, now, in_root or tag in ROOTS))
     end_line()
-    return lines
+    return [x for x in lines if x[2]] or lines
 
 
 def common_lines(own: list[int], other: list[int]) -> set[int]:
@@ -119,11 +120,8 @@ def main_text(lines: list[tuple[str, int, bool]], neighbour: list[int]) -> str:
 
     Lines shared with the neighbouring page are deleted, unless most of the text
     of their block is the page's own or the page marks the block as its article:
-    quotations and copied articles are content as well. A page with a marked
-    article has no other content.
+    quotations and copied articles are content as well.
     """
-    if any(in_root for _, _, in_root in lines):
-        lines = [x for x in lines if x[2]]
     shared = common_lines([line_hash(x[0]) for x in lines], neighbour)
     own: dict[int, int] = {}
     for i, (line, block, _) in enumerate(lines):
@@ -169,9 +167,18 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     near = neighbor_row(near, ["host"], ["path", "print"], part, ["lines"], "next", "after_")
     near = near.select("print", F.coalesce("before_lines", "after_lines", F.array().cast("array<bigint>")).alias("near"))
 
+    @F.pandas_udf("struct<lines:array<string>,blocks:array<int>,marked:boolean>")
+    def lines_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [page_lines(page) for page in batch]
+            yield pd.DataFrame({"lines": [[x[0] for x in page] for page in found], "blocks": [[x[1] for x in page] for page in found],
+                                "marked": [any(x[2] for x in page) for page in found]})
+
     @F.pandas_udf("string")
-    def text_of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for bodies, others in batches:
-            yield pd.Series([main_text(page_lines(page), list(other)) for page, other in zip(bodies, others)], dtype=object)
+    def text_of(batches: Iterator[tuple[pd.DataFrame, pd.Series]]) -> Iterator[pd.Series]:
+        for pages, others in batches:
+            yield pd.Series([main_text([(line, block, marked) for line, block in zip(lines, blocks)], list(other))
+                             for lines, blocks, marked, other in zip(pages["lines"], pages["blocks"], pages["marked"], others)], dtype=object)
 
-    return named.join(near, "print").select(F.col("id").alias(key), F.col("url").alias(url), text_of("html", "near").alias(out))
+    shorter = named.select("id", "url", "print", lines_of("html").alias("page"))
+    return shorter.join(near, "print").select(F.col("id").alias(key), F.col("url").alias(url), text_of("page", "near").alias(out))
