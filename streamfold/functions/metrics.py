@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A decimal number as text, with or without padding; ``90d`` and ``0x1p3``, which a cast would take, are none.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def finite_number(text: Column) -> Column:
-    """Text read as a double; null unless it is a finite number."""
-    v = text.try_cast("double")
+    """Text read as a double; null unless it is a finite decimal number."""
+    v = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 

@@ -14,7 +14,7 @@ from streamfold.operators.windows import event_time, tumbling
 from streamfold.session import scratch_dir
 from streamfold.sources.files import read_routes, write_routes
 from streamfold.sources.tables import read_table
-from streamfold.streaming.sinks import bulk_write, folder_store, save_dead_letters
+from streamfold.streaming.sinks import bulk_write, FolderStore, save_dead_letters
 from streamfold.streaming.state import span_alerts
 
 ERROR_LEVELS = ("ERROR", "FATAL")
@@ -469,7 +469,7 @@ def send_to_index(spark: SparkSession, docs: DataFrame, batch_size: int = 2000,
     retrying failed requests; requests that keep failing are saved as dead letters. Returns the work folder
     holding ``store`` and ``dead``."""
     root = scratch_dir(spark, "search-index")
-    send = folder_store(f"{root}/store", max_request_bytes=max_request_bytes, id_col="doc_id")
+    send = FolderStore(f"{root}/store", max_request_bytes=max_request_bytes, id_col="doc_id")
     save_dead_letters(bulk_write(docs, send, "doc_id", batch_size=batch_size, retries=retries), f"{root}/dead")
     return root
 

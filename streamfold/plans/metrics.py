@@ -16,7 +16,7 @@ from streamfold.operators.windows import distinct_count, event_time, sliding, tu
 from streamfold.session import scratch_dir
 from streamfold.sources.tables import read_table, save_table
 from streamfold.streaming.refresh import RefreshingTable
-from streamfold.streaming.sinks import bulk_write, folder_store, save_dead_letters
+from streamfold.streaming.sinks import bulk_write, FolderStore, save_dead_letters
 from streamfold.streaming.state import silence_alerts
 
 ARRIVAL = ["kafka_partition", "kafka_offset"]
@@ -689,11 +689,12 @@ def metric_points_export(spark: SparkSession, data_dir: str, batch_size: int = 5
     """
     d = _hosts(spark, data_dir)
     blank = F.col("name").isNull() | (F.trim("name") == "")
-    name = F.when(blank, F.raise_error(F.lit("a metric point needs a measurement name"))).otherwise(F.col("name"))
-    points = d.select(name.alias("name"), "timestamp",
-                      point_line(name, F.col("tags"), F.col("fields"), F.col("timestamp")).alias("line"))
+    if not d.filter(blank).isEmpty():
+        raise ValueError("a metric point needs a measurement name")
+    points = d.select("name", "timestamp",
+                      point_line(F.col("name"), F.col("tags"), F.col("fields"), F.col("timestamp")).alias("line"))
     root = scratch_dir(spark, "metric-points")
-    store = folder_store(f"{root}/store", max_request_bytes=max_request_bytes, payload_col="line", index_col=None)
+    store = FolderStore(f"{root}/store", max_request_bytes=max_request_bytes, payload_col="line", index_col=None)
     save_dead_letters(bulk_write(points, store, "line", batch_size=batch_size), f"{root}/dead")
     return points
 

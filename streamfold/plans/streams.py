@@ -16,7 +16,7 @@ from streamfold.session import scratch_dir
 from streamfold.sources.tables import read_stream, read_table
 from streamfold.streaming.refresh import RefreshingTable, refreshing_join
 from streamfold.streaming.runner import run_available, use_rocksdb_state
-from streamfold.streaming.sinks import bulk_write, folder_store, save_dead_letters
+from streamfold.streaming.sinks import bulk_write, FolderStore, save_dead_letters
 from streamfold.streaming.state import inactivity_spans, read_state
 
 IDLE_GAP_MS = 30 * 60 * 1000
@@ -133,7 +133,7 @@ def bulk_write_dead_letter(spark: SparkSession, data_dir: str, batch_size: int =
     """
     root = scratch_dir(spark, "bulk-load")
     docs = index_documents(triage(read_table(spark, data_dir, "cluster_logs")))
-    send = folder_store(f"{root}/store", max_request_bytes=max_request_bytes, id_col="doc_id")
+    send = FolderStore(f"{root}/store", max_request_bytes=max_request_bytes, id_col="doc_id")
     save_dead_letters(bulk_write(docs, send, "doc_id", batch_size=batch_size, retries=retries), f"{root}/dead")
     return stored_and_dead(spark, f"{root}/store", f"{root}/dead")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamfold.functions.metrics import DECIMAL_TEXT
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
 
 
@@ -47,7 +49,7 @@ def parse_delimited(lines: DataFrame, line: str, sep: str, names_types: list[tup
         if kind == "string":
             value = raw
         else:
-            value = raw.try_cast(kind)
+            value = F.when(raw.rlike(DECIMAL_TEXT), raw.try_cast(kind))
             good = value.isNotNull()
             if kind in ("double", "float"):
                 good = good & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))

@@ -13,9 +13,9 @@ comes back as rows, which one write saves to a dead-letter folder.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
-import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -74,13 +74,17 @@ FAILED_FIELDS = [StructField("batch_key", StringType()), StructField("attempts",
 def batch_key(pdf: pd.DataFrame, key_col: str) -> str:
     """A stable name for a batch: the same rows give the same key on every retry and re-run."""
     keys = "\n".join(pdf[key_col].astype(str).tolist())
-    return f"{zlib.crc32(keys.encode('utf-8')):08x}-{len(pdf)}"
+    return f"{hashlib.sha256(keys.encode('utf-8')).hexdigest()}-{len(pdf)}"
 
 
 def bulk_write(df: DataFrame, send: Callable[[str, pd.DataFrame], None], key_col: str,
                batch_size: int = 2000, retries: int = 3, backoff_s: float = 0.5) -> DataFrame:
     """Send ``df`` to an external store in batches of at most ``batch_size`` rows.
 
+    If ``send`` has a ``max_request_bytes`` and tells the ``row_bytes`` of a
+    frame, a batch also ends before the row that would pass that size; only a
+    row that is over it alone is refused.
+
     ``send(batch_key, rows)`` runs on the executors and raises on failure; a
     failed batch is retried ``retries`` more times with doubling back-off. The
     result holds the rows of batches that failed every attempt, with
@@ -96,11 +100,12 @@ def bulk_write(df: DataFrame, send: Callable[[str, pd.DataFrame], None], key_col
         pending = pd.DataFrame()
         for part in parts:
             pending = pd.concat([pending, part], ignore_index=True) if len(pending) else part
-            while len(pending) >= batch_size:
-                batch, pending = pending.iloc[:batch_size], pending.iloc[batch_size:].reset_index(drop=True)
-                failed = _send_with_retries(batch, send, key_col, retries, backoff_s)
+            ends = _request_ends(pending, send, batch_size)
+            for start, end in zip([0, *ends], ends):
+                failed = _send_with_retries(pending.iloc[start:end], send, key_col, retries, backoff_s)
                 if failed is not None:
                     yield failed
+            pending = pending.iloc[ends[-1] if ends else 0:].reset_index(drop=True)
         if len(pending):
             failed = _send_with_retries(pending, send, key_col, retries, backoff_s)
             if failed is not None:
@@ -109,6 +114,21 @@ def bulk_write(df: DataFrame, send: Callable[[str, pd.DataFrame], None], key_col
     return df.mapInPandas(load, schema)
 
 
+def _request_ends(rows: pd.DataFrame, send, batch_size: int) -> list[int]:
+    """Where full requests end; the rows after the last end still wait for more."""
+    most = getattr(send, "max_request_bytes", None)
+    sizes = send.row_bytes(rows) if most else [0] * len(rows)
+    ends, start, held = [], 0, 0
+    for i, size in enumerate(sizes):
+        if i > start and (i - start == batch_size or most and held + size > most):
+            ends.append(i)
+            start, held = i, 0
+        held += size
+    if len(rows) - start == batch_size:
+        ends.append(len(rows))
+    return ends
+
+
 def _send_with_retries(batch: pd.DataFrame, send, key_col: str, retries: int,
                        backoff_s: float) -> pd.DataFrame | None:
     key = batch_key(batch, key_col)
@@ -144,8 +164,7 @@ class RequestTooLarge(Exception):
     """The store refused a request above its size limit."""
 
 
-def folder_store(path: str, max_request_bytes: int = 5 * 1024 * 1024, payload_col: str = "document",
-                 index_col: str | None = "index", id_col: str | None = None) -> Callable[[str, pd.DataFrame], None]:
+class FolderStore:
     """A store that keeps each accepted request as one JSON-lines file named by its batch key.
 
     A request is bulk-index text: per row an action line naming the index
@@ -156,27 +175,37 @@ def folder_store(path: str, max_request_bytes: int = 5 * 1024 * 1024, payload_co
     retried request replace its earlier copy.
     """
 
-    def send(key: str, batch: pd.DataFrame) -> None:
+    def __init__(self, path: str, max_request_bytes: int = 5 * 1024 * 1024, payload_col: str = "document",
+                 index_col: str | None = "index", id_col: str | None = None) -> None:
+        self.path, self.max_request_bytes = path, max_request_bytes
+        self.payload_col, self.index_col, self.id_col = payload_col, index_col, id_col
+
+    def _entries(self, batch: pd.DataFrame) -> list[bytes]:
+        none = [None] * len(batch)
+        indexes = batch[self.index_col].tolist() if self.index_col else none
+        ids = batch[self.id_col].tolist() if self.id_col else none
+        entries = []
+        for index, doc_id, payload in zip(indexes, ids, batch[self.payload_col].tolist()):
+            action = {k: v for k, v in (("_index", index), ("_id", doc_id)) if v is not None}
+            document = payload if isinstance(payload, str) else json.dumps(payload, ensure_ascii=False)
+            entries.append(f"{json.dumps({'index': action}, ensure_ascii=False)}\n{document}\n".encode("utf-8"))
+        return entries
+
+    def row_bytes(self, batch: pd.DataFrame) -> list[int]:
+        """Bytes that each row adds to a request."""
+        return [len(entry) for entry in self._entries(batch)]
+
+    def __call__(self, key: str, batch: pd.DataFrame) -> None:
         from pyarrow import fs as pafs
 
-        n = len(batch)
-        indexes = batch[index_col].tolist() if index_col else [None] * n
-        ids = batch[id_col].tolist() if id_col else [None] * n
-        lines = []
-        for index, doc_id, payload in zip(indexes, ids, batch[payload_col].tolist()):
-            action = {k: v for k, v in (("_index", index), ("_id", doc_id)) if v is not None}
-            lines.append(json.dumps({"index": action}, ensure_ascii=False))
-            lines.append(payload if isinstance(payload, str) else json.dumps(payload, ensure_ascii=False))
-        body = ("\n".join(lines) + "\n").encode("utf-8")
-        if len(body) > max_request_bytes:
-            raise RequestTooLarge(f"request of {len(body)} bytes is over the {max_request_bytes}-byte limit")
-        filesystem, root = pafs.FileSystem.from_uri(_arrow_uri(path))
+        body = b"".join(self._entries(batch))
+        if len(body) > self.max_request_bytes:
+            raise RequestTooLarge(f"request of {len(body)} bytes is over the {self.max_request_bytes}-byte limit")
+        filesystem, root = pafs.FileSystem.from_uri(_arrow_uri(self.path))
         filesystem.create_dir(root, recursive=True)
         with filesystem.open_output_stream(f"{root}/{key}.ndjson") as out:
             out.write(body)
 
-    return send
-
 
 # ------------------------------------------------------------ result tables of streaming aggregates
 

@@ -13,12 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from streamfold.functions.metrics import finite_number
 from streamfold.session import scratch_dir
 from streamfold.sources.stores import cells_to_rows, scan_key_ranges
 from streamfold.streaming.early import emit_early, final_counts, windowed_updates
 from streamfold.streaming.refresh import RefreshingTable, refreshing_join
 from streamfold.streaming.runner import run_available, run_caught_up, use_rocksdb_state
-from streamfold.streaming.sinks import (bulk_write, folder_store, read_folder_table, save_dead_letters,
+from streamfold.streaming.sinks import (bulk_write, FolderStore, read_folder_table, save_dead_letters,
                                         write_once)
 from streamfold.streaming.state import chunk_spans, inactivity_spans, merge_spans, read_state
 
@@ -175,7 +176,7 @@ def test_bulk_write_retries_and_dead_letters(spark):
         if 12 in ids and not os.path.exists(f"{marker}/{key}"):
             open(f"{marker}/{key}", "w").close()
             raise TimeoutError("transient failure")
-        folder_store(store, index_col=None, payload_col="doc", id_col="id")(key, batch)
+        FolderStore(store, index_col=None, payload_col="doc", id_col="id")(key, batch)
 
     df = spark.createDataFrame([(i, f'{{"n": {i}}}') for i in range(25)], "id long, doc string").coalesce(1)
     save_dead_letters(bulk_write(df, send, "id", batch_size=5, retries=2, backoff_s=0.01), f"{root}/dead")
@@ -188,7 +189,7 @@ def test_bulk_write_retries_and_dead_letters(spark):
 
 
 def test_folder_store_refuses_large_requests(tmp_path):
-    send = folder_store(str(tmp_path), max_request_bytes=50, payload_col="doc", index_col=None)
+    send = FolderStore(str(tmp_path), max_request_bytes=50, payload_col="doc", index_col=None)
     with pytest.raises(Exception, match="limit"):
         send("k", pd.DataFrame({"doc": ["x" * 100]}))
     assert not os.listdir(tmp_path)
@@ -506,3 +507,20 @@ def test_routes_go_to_their_own_outputs_and_tables_rewrite_idempotently(spark):
     first = sorted(map(tuple, save_table(spark, df, f"{root}/table").collect()))
     again = sorted(map(tuple, save_table(spark, df, f"{root}/table").collect()))
     assert first == again == sorted(map(tuple, df.collect()))
+
+
+def test_bulk_requests_end_before_the_size_limit(spark):
+    """4,000 documents of 3 KB all reach a store that takes 5 MB; one over the limit alone is kept aside."""
+    root = scratch_dir(spark, "bulk-bytes")
+    docs = spark.range(4000).select(F.col("id").cast("string").alias("id"), F.repeat(F.lit("x"), 3000).alias("doc"))
+    large = spark.range(1).select(F.lit("large").alias("id"), F.repeat(F.lit("y"), 6_000_000).alias("doc"))
+    store = FolderStore(f"{root}/store", index_col=None, payload_col="doc", id_col="id")
+    save_dead_letters(bulk_write(docs.unionByName(large).coalesce(1), store, "id", retries=0), f"{root}/dead")
+    assert spark.read.text(f"{root}/store").filter("value like 'xxx%'").count() == 4000
+    assert [r["id"] for r in spark.read.json(f"{root}/dead").collect()] == ["large"]
+
+
+def test_numbers_as_text_are_decimal(spark):
+    texts = ["90", " 9.5 ", "1e3", "90d", "0x1p3", "NaN", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", finite_number(F.col("t")).alias("n"))
+    assert [r["n"] for r in rows.orderBy("i").collect()] == [90.0, 9.5, 1000.0, None, None, None, None, None]
