@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from streamfold.functions.metrics import DECIMAL_TEXT
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Null is written as nothing and empty text as two quotes. The reader compares values with its null value after
+#: unquoting, so that must be one which no text has.
+CSV_WRITE = CSV_OPTIONS | {"nullValue": "", "emptyValue": '""'}
+CSV_READ = CSV_OPTIONS | {"nullValue": "\x00", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_lines(df: DataFrame, text: str, path: str) -> None:
@@ -22,13 +26,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; fields with commas or quotes are quoted, quotes doubled, null as empty."""
-    df.write.mode("error").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("error").options(**CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, time_ms: str | None = None,
              time_out: str = "event_time") -> DataFrame:
     """CSV read with a declared schema; an empty unquoted field is null."""
-    df = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    df = spark.read.options(**CSV_READ).schema(schema).csv(path)
     if time_ms:
         df = df.withColumn(time_out, F.timestamp_millis(time_ms))
     return df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from streamfold.functions.metrics import finite_number
 from streamfold.session import scratch_dir
+from streamfold.sources.files import read_csv, write_csv
 from streamfold.sources.stores import cells_to_rows, scan_key_ranges
 from streamfold.streaming.early import emit_early, final_counts, windowed_updates
 from streamfold.streaming.refresh import RefreshingTable, refreshing_join
@@ -524,3 +525,10 @@ def test_numbers_as_text_are_decimal(spark):
     texts = ["90", " 9.5 ", "1e3", "90d", "0x1p3", "NaN", "", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", finite_number(F.col("t")).alias("n"))
     assert [r["n"] for r in rows.orderBy("i").collect()] == [90.0, 9.5, 1000.0, None, None, None, None, None]
+
+
+def test_csv_keeps_odd_text(spark):
+    rows = [(1, " a "), (2, ""), (3, None), (4, 'two\nlines, "quoted"'), (5, "\t")]
+    path = scratch_dir(spark, "odd-csv")
+    write_csv(spark.createDataFrame(rows, "id int, text string"), path)
+    assert sorted(map(tuple, read_csv(spark, path, "id int, text string").collect())) == rows
