@@ -130,7 +130,7 @@ def main_text(lines: list[tuple[str, int, bool]], neighbour: list[int]) -> str:
 
 
 def line_hash(line: str) -> int:
-    return xxhash.xxh32_intdigest(line.encode("utf-8", "surrogatepass"))
+    return xxhash.xxh32_intdigest(line.encode("utf-8", "surrogatepass")) >> 1
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
@@ -152,7 +152,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     named = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"),
                          F.xxhash64(key, url, html).alias("print"))
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([[line_hash(x[0]) for x in page_lines(page)] for page in batch])
@@ -165,7 +165,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     part = F.substring("path", 1, 6)
     near = neighbor_row(hashed, ["host"], ["path", "print"], part, ["lines"], "previous", "before_")
     near = neighbor_row(near, ["host"], ["path", "print"], part, ["lines"], "next", "after_")
-    near = near.select("print", F.coalesce("before_lines", "after_lines", F.array().cast("array<bigint>")).alias("near"))
+    near = near.select("print", F.coalesce("before_lines", "after_lines", F.array().cast("array<int>")).alias("near"))
 
     @F.pandas_udf("struct<lines:array<string>,blocks:array<int>,marked:boolean>")
     def lines_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
