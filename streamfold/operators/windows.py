@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamfold.operators.scan import neighbor_row, running_aggregate
+
 
 def event_time(ms: Column | str) -> Column:
     """Epoch milliseconds to a UTC timestamp."""
@@ -55,17 +57,39 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: str, aggs: Sequen
     return _windowed(df, F.session_window(ts, gap), keys, aggs, start, end)
 
 
+def ordered_sessions(df: DataFrame, keys: Sequence[str], ts_ms: str, gap_ms: int, aggs: Sequence[Column],
+                     chunk_ms: int, start: str = "session_start", end: str = "session_end") -> DataFrame:
+    """The sessions of ``sessions`` for a batch table, with a busy key's rows spread over chunks of ``chunk_ms``.
+
+    A row more than ``gap_ms`` after the key's previous one opens a session;
+    the number of sessions opened so far tells which one a row belongs to.
+    """
+    chunk = F.floor(F.col(ts_ms) / chunk_ms)
+    near = neighbor_row(df, keys, [ts_ms], chunk, [ts_ms], prefix="__prev_")
+    opens = near.withColumn("__opens", F.when(F.col(ts_ms) - F.col(f"__prev_{ts_ms}") <= gap_ms, 0).otherwise(1))
+    # Of rows at the same time, the one that opens a session comes first.
+    numbered = running_aggregate(opens, keys, [ts_ms, F.desc("__opens")], F.col("__opens"), "__session", chunk=chunk)
+    return (numbered.groupBy(*keys, "__session")
+            .agg(event_time(F.min(ts_ms)).alias(start), event_time(F.max(ts_ms) + gap_ms).alias(end), *aggs)
+            .drop("__session"))
+
+
 def count_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                  value: str, size: int, slide: int, out: str = "amount_sum",
-                 number: str = "row_number") -> DataFrame:
-    """Every ``slide``-th row per key emits the sum of the last ``size`` values.
+                 number: str = "row_number", chunk: Column | None = None) -> DataFrame:
+    """Every ``slide``-th row per key emits the sum of the last ``size`` values, as ``(*keys, number, out)``.
 
-    Rows after the last multiple of ``slide`` emit nothing.
+    Rows after the last multiple of ``slide`` emit nothing. Rows are numbered
+    per key (see ``running_aggregate`` for ``chunk``), and each is sent to the
+    windows that it counts in, so a busy key's rows don't gather in one task.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn(number, F.row_number().over(w).cast("bigint"))
-            .withColumn(out, F.sum(value).over(w.rowsBetween(1 - size, 0)))
-            .filter(F.col(number) % slide == 0))
+    numbered = running_aggregate(df, keys, order, F.lit(1).cast("bigint"), "__n", chunk=chunk)
+    first = (F.ceil(F.col("__n") / slide) * slide).cast("bigint")
+    last = F.col("__n") + size - 1
+    ends = F.when(first <= last, F.sequence(first, F.greatest(first, last), F.lit(slide).cast("bigint")))
+    return (numbered.select(*keys, value, "__n", F.explode(ends).alias(number))
+            .groupBy(*keys, number).agg(F.sum(value).alias(out), F.max("__n").alias("__n"))
+            .filter(F.col("__n") == F.col(number)).drop("__n"))
 
 
 def rewindow(df: DataFrame, keys: Sequence[str], start_col: str, size: str,

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from streamfold.operators.aggregate import key_skew, observe_counts, salted_count
 from streamfold.operators.dedup import dedup_bloom, dedup_hashed, dedup_ttl
 from streamfold.operators.scan import running_aggregate
-from streamfold.operators.windows import (distinct_count, event_time, rewindow, sessions, sliding,
+from streamfold.operators.windows import (distinct_count, event_time, ordered_sessions, rewindow, sliding,
                                           tumbling)
 from streamfold.session import scratch_dir
 from streamfold.sources.tables import read_stream, read_table, save_table
@@ -330,7 +330,9 @@ def running_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     d = (_pages(spark, data_dir).filter(F.col("page_url").isNotNull())
          .withColumn("day", F.to_date(event_time("timestamp"))))
     order = ["timestamp", "kafka_partition", "kafka_offset"]
-    w_user = Window.partitionBy("day", "page_url", "user_id").orderBy(*order)
+    # Views without a visitor never count: apart from each other, they don't fill one task.
+    apart = F.when(F.col("user_id").isNull(), F.xxhash64(*order))
+    w_user = Window.partitionBy("day", "page_url", "user_id", apart).orderBy(*order)
     flagged = d.withColumn("__first", F.when(F.col("user_id").isNotNull() & (F.row_number().over(w_user) == 1), 1)
                            .otherwise(0))
     out = running_aggregate(flagged, ["day", "page_url"], [F.col(c) for c in order], F.col("__first"),
@@ -377,11 +379,9 @@ FROM page_access WHERE page_url IS NOT NULL
 
 def page_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor sessions closed after more than 5 minutes without a view."""
-    d = (_pages(spark, data_dir).filter(F.col("user_id").isNotNull())
-         .withColumn("event_time", event_time("timestamp")))
-    return sessions(d, ["user_id"], "event_time", "5 minutes",
-                    [F.count(F.lit(1)).alias("views"), F.count_distinct("page_url").alias("pages")]
-                    ).select("user_id", "session_start", "session_end", "views", "pages")
+    d = _pages(spark, data_dir).filter(F.col("user_id").isNotNull())
+    return ordered_sessions(d, ["user_id"], "timestamp", 300_000,
+                            [F.count(F.lit(1)).alias("views"), F.count_distinct("page_url").alias("pages")], HOUR_MS)
 
 
 PAGE_SESSIONS_SQL = """

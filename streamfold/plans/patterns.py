@@ -301,7 +301,7 @@ FROM s WHERE score >= 50
 def count_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every third payment of a user emits the sum of its last four amounts."""
     pays = read_table(spark, data_dir, "txn_events").filter(F.col("amount").isNotNull())
-    return count_window(pays, ["user_id"], TXN_ORDER, "amount", 4, 3).select("user_id", "row_number", "amount_sum")
+    return count_window(pays, ["user_id"], TXN_ORDER, "amount", 4, 3, chunk=F.floor(F.col("timestamp") / HOUR_MS))
 
 
 COUNT_WINDOW_SUMS_SQL = """

@@ -53,16 +53,16 @@ def day_partition(ts_ms: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
 
 
 def append_daily(stream: DataFrame, ts_ms: str, path: str, checkpoint: str,
-                 day_col: str = "dt") -> DataStreamWriter:
+                 day_col: str = "dt", writers: int = 8) -> DataStreamWriter:
     """Append a stream to a folder table partitioned by the UTC day of ``ts_ms``.
 
     Rows with a null time land in the table format's null partition. Each
-    micro-batch writes one file per day it touches (rows are grouped by day
-    before the write, so a batch spanning many days does not open a file per
-    task and day).
+    micro-batch writes at most ``writers`` files per day it touches: a day's
+    rows are dealt over that many tasks, as a live batch is mostly one day.
     """
     d = stream.withColumn(day_col, day_partition(ts_ms))
-    return write_once(d.repartition(day_col), path, checkpoint, partition_by=[day_col])
+    share = F.pmod(F.xxhash64(ts_ms), F.lit(writers))
+    return write_once(d.repartition(day_col, share), path, checkpoint, partition_by=[day_col])
 
 
 # ------------------------------------------------------------------ bulk loads

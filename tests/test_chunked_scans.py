@@ -11,6 +11,7 @@ from streamfold.operators.dedup import emit_on_change
 from streamfold.operators.scan import (first_in_group, neighbor_row, running_aggregate, running_last,
                                       running_totals_and_previous)
 from streamfold.operators.sequences import with_first_later, with_next_row
+from streamfold.operators.windows import count_window, event_time, ordered_sessions, sessions
 
 
 def _rows(seed: int, n: int = 300):
@@ -110,3 +111,24 @@ def test_following_within_matches_brute_force(spark):
         want = sorted((t2, i2, v2) for k2, t2, i2, v2, _ in rows
                       if k2 == k and (t2, i2) >= (ts, i) and t2 < ts + 7)
         assert got[i] == want
+
+
+def test_ordered_sessions_match_session_windows(spark):
+    df = _frame(spark, 9).filter("ts % 7 < 4")
+    df = df.unionByName(df.limit(40)).withColumn("t", event_time("ts"))
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_distinct("city").alias("cities")]
+    for gap in (1, 3, 4):
+        got = ordered_sessions(df, ["k"], "ts", gap, aggs, chunk_ms=5)
+        want = sessions(df, ["k"], "t", f"{gap} milliseconds", aggs)
+        cols = ["n", "cities", "session_start", "session_end"]
+        assert _collect(got, cols) == _collect(want, cols)
+
+
+def test_count_windows_match_one_window_per_key(spark):
+    df = _frame(spark, 10).filter("v is not null")
+    w = Window.partitionBy("k").orderBy(*ORDER)
+    for size, slide in ((4, 3), (2, 5), (6, 2), (1, 1)):
+        got = count_window(df, ["k"], ORDER, "v", size, slide, chunk=F.floor(F.col("ts") / 5))
+        want = (df.withColumn("row_number", F.row_number().over(w).cast("bigint"))
+                .withColumn("amount_sum", F.sum("v").over(w.rowsBetween(1 - size, 0))).filter(F.col("row_number") % slide == 0))
+        assert _collect(got, ["row_number", "amount_sum"]) == _collect(want, ["row_number", "amount_sum"])
