@@ -25,36 +25,30 @@ REMEMBERED = 1 << 19
 class TermBuckets:
     """The distinct buckets of a text's lower-case words; remembers the buckets of words already seen."""
 
-    def __init__(self, wanted: dict[int, int] | None = None) -> None:
-        """``wanted`` maps the buckets to report to their numbers; the others are left out."""
-        self.wanted, self.seen = wanted, {}
+    def __init__(self) -> None:
+        self.seen: dict[str, int] = {}
 
     def __call__(self, text: str | None) -> list[int]:
         found, seen = set(), self.seen
         for word in set(TERM.findall((text or "").lower())):
             if (bucket := seen.get(word)) is None:
-                bucket = zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS
-                if self.wanted is not None:
-                    bucket = self.wanted.get(bucket, -1)
                 if len(seen) >= REMEMBERED:
                     seen.clear()
-                seen[word] = bucket
+                bucket = seen[word] = zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS
             found.add(bucket)
-        found.discard(-1)
         return sorted(found)
 
 
 @dataclass
 class ToxicityModel:
-    """A factorization machine: bias, one weight and one factor vector per selected bucket."""
+    """A factorization machine: bias, and one weight and one factor vector per bucket (zeros if never seen)."""
 
-    buckets: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def scores(self, rows: list[list[int]]) -> np.ndarray:
-        """Probabilities for texts given as lists of selected term numbers."""
+        """Probabilities for texts given as lists of buckets."""
         out = np.full(len(rows), self.bias)
         for i, terms in enumerate(rows):
             if terms:
@@ -63,41 +57,73 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -40, 40)))
 
 
-def fit_machine(rows: list[list[int]], labels: np.ndarray, terms: int, rank: int = 4, epochs: int = 40,
-                rate: float = 0.05, decay: float = 1e-4, batch: int = 256, seed: int = 1) -> tuple[float, np.ndarray, np.ndarray]:
-    """Fit bias, weights and pairwise factors by logistic loss with Adagrad steps."""
+def fit_machine(rows: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int = 12, rate: float = 0.05, sure: float = 3.0,
+                lasso: float = 30.0, ridge: float = 60.0, batch: int = 256, seed: int = 1) -> ToxicityModel:
+    """Fit bias, weights and pairwise factors of all buckets in ``rows`` by logistic loss with sparse Adagrad steps.
+
+    A weight starts at the log odds of its bucket, less ``sure`` standard errors,
+    so that words of one or two texts don't explain these texts alone. ``lasso``
+    holds weights to their start and ``ridge`` holds factors to zero; both count
+    in texts. A step changes only buckets that its texts hold.
+    """
     rng = np.random.default_rng(seed)
-    params = [np.zeros(1), np.zeros(terms), rng.normal(0, 0.05, (terms, rank))]
-    squares = [np.full(p.shape, 1e-6) for p in params]
+    sizes = np.array([len(r) for r in rows])
+    used, terms = np.unique(np.concatenate(rows), return_inverse=True)
+    toxic = np.bincount(terms, np.repeat(labels, sizes), len(used))
+    clean = np.bincount(terms, minlength=len(used)) - toxic
+    n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
+    odds = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
+    start = np.sign(odds) * np.maximum(np.abs(odds) - sure * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)), 0)
+    params = np.column_stack([start, rng.normal(0, 0.02, (len(used), rank))])
+    squares, held_by = np.ones(params.shape), np.zeros((len(used), 1))
+    bias, bias_square = np.log((n_toxic + 0.5) / (n_clean + 0.5)), 1.0
+
+    rows = np.split(terms.astype(np.int32), np.cumsum(sizes)[:-1])
+    order, batches = rng.permutation(len(rows)), []
+    for at in range(0, len(rows), batch):
+        chosen = order[at:at + batch]
+        held, size = np.concatenate([rows[i] for i in chosen]), sizes[chosen]
+        by_term = np.argsort(held, kind="stable")
+        distinct, first = np.unique(held[by_term], return_index=True)
+        held_by[distinct] += 1
+        text = np.repeat(np.arange(len(chosen), dtype=np.int32), size)[by_term]
+        batches.append((held, (np.cumsum(size) - size)[size > 0], size > 0, text, distinct, first, labels[chosen]))
     for _ in range(epochs):
-        order = rng.permutation(len(rows))
-        for at in range(0, len(rows), batch):
-            chosen = order[at:at + batch]
-            x = np.zeros((len(chosen), terms))
-            for i, r in enumerate(chosen.tolist()):
-                x[i, rows[r]] = 1
-            bias, weights, factors = params
-            summed = x @ factors
-            raw = bias[0] + x @ weights + 0.5 * ((summed ** 2).sum(axis=1) - x @ (factors ** 2).sum(axis=1))
-            error = (1 / (1 + np.exp(-np.clip(raw, -40, 40))) - labels[chosen]) / len(chosen)
-            pull = x.T @ error
-            steps = [np.array([error.sum()]), pull + decay * weights,
-                     x.T @ (error[:, None] * summed) - pull[:, None] * factors + decay * factors]
-            for p, g, s in zip(params, steps, squares):
-                s += g * g
-                p -= rate * g / np.sqrt(s)
-    return float(params[0][0]), params[1], params[2]
+        for at in rng.permutation(len(batches)):
+            held, begins, filled, text, distinct, first, wanted = batches[at]
+            if not len(held):
+                continue
+            own, sums, own_squares = params[held], np.zeros((len(wanted), rank + 1)), np.zeros(len(wanted))
+            sums[filled] = np.add.reduceat(own, begins)
+            own_squares[filled] = np.add.reduceat((own[:, 1:] ** 2).sum(axis=1), begins)
+            raw = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - own_squares)
+            error = 1 / (1 + np.exp(-np.clip(raw, -40, 40))) - wanted
+            sums[:, 0] = 1
+            slope, now = np.add.reduceat((error[:, None] * sums)[text], first), params[distinct]
+            slope[:, 1:] -= slope[:, :1] * now[:, 1:]
+            squares[distinct] += slope ** 2
+            step = rate / np.sqrt(squares[distinct])
+            now -= step * slope
+            step /= held_by[distinct]
+            moved = now[:, 0] - start[distinct]
+            now[:, 0] = start[distinct] + np.sign(moved) * np.maximum(np.abs(moved) - lasso * step[:, 0], 0)
+            now[:, 1:] /= 1 + ridge * step[:, 1:]
+            params[distinct] = now
+            bias_square += error.sum() ** 2
+            bias -= rate * error.sum() / np.sqrt(bias_square)
+    every = np.zeros((BUCKETS, rank + 1), np.float32)
+    every[used] = params
+    return ToxicityModel(float(bias), every[:, 0].copy(), every[:, 1:].copy())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                 sample_rows: int = 50_000, terms: int = 1024) -> ToxicityModel:
+                 sample_rows: int = 50_000) -> ToxicityModel:
     """Learn which terms and pairs of terms mark toxic texts.
 
     ``labels`` holds ``key`` and ``label`` (0 or 1). At most ``sample_rows``
     labelled keys are used, chosen by a hash of the key, so what is broadcast
-    and fitted is bounded at any size of ``docs``. Spark counts for each hashed
-    term how many sampled texts of either label hold it; the ``terms`` buckets
-    whose shares differ most enter the machine.
+    and fitted is bounded at any size of ``docs``. Every hashed term of these
+    texts enters the machine, as words that say nothing alone can do so in pairs.
 
     Rows with a null key or label teach nothing; of contradictory labels the
     higher counts. Without any labelled text the model gives every text 0.5.
@@ -113,30 +139,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     sample = saved(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
                    .select("label", "text").mapInPandas(terms_of, "label int, terms array<int>"), "labelled-terms")
-    rows, positive = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not rows:
-        return ToxicityModel(np.zeros(0, np.int64), 0.0, np.zeros(0), np.zeros((0, 1)))
-    p, q = (F.col("toxic") + 0.5) / (positive + 1), (F.col("held") - F.col("toxic") + 0.5) / (rows - positive + 1)
-    telling = (sample.select("label", F.explode("terms").alias("term")).groupBy("term")
-               .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("held"))
-               .orderBy(F.desc(F.abs(F.log(p / q)) * F.sqrt(F.greatest(p, q))), "term").limit(terms))
-    buckets = np.array(sorted(r["term"] for r in telling.select("term").collect()), np.int64)
-    wanted = F.array(*[F.lit(int(b)) for b in buckets])
-    kept = sample.select("label", F.array_intersect("terms", wanted).alias("terms")).toArrow().to_pandas()
-    kept = kept.assign(terms=[np.searchsorted(buckets, t).tolist() for t in kept["terms"]])
-    kept = kept.assign(order=kept["terms"].map(str)).sort_values(["label", "order"])
-    return ToxicityModel(buckets, *fit_machine(kept["terms"].tolist(), kept["label"].to_numpy(float), len(buckets)))
+    kept = sample.toArrow().to_pandas()
+    if kept.empty:
+        return ToxicityModel(0.0, np.zeros(BUCKETS, np.float32), np.zeros((BUCKETS, 1), np.float32))
+    kept = kept.assign(order=[t.tobytes() for t in kept["terms"]]).sort_values(["label", "order"])
+    return fit_machine(kept["terms"].tolist(), kept["label"].to_numpy(float))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
     """Add ``out``: how likely each whole text is toxic, from 0 to 1.
 
-    A null or empty text, or one without telling terms, gets the model's bias.
+    A null or empty text, or one without known terms, gets the model's bias.
     Repeated rows get equal scores; all other columns pass through unread.
     """
     @F.pandas_udf(DoubleType())
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        buckets = TermBuckets({int(b): i for i, b in enumerate(model.buckets)})
+        buckets = TermBuckets()
         for batch in batches:
             yield pd.Series(model.scores([buckets(t) for t in batch]))
 
