@@ -26,22 +26,35 @@ AROUND_NAMES = frozenset("ad ads advert advertisement advertising adverts alert
                          "navigation newsletter notice notification pagination popup promo promoted related replies "
                          "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 ROOTS = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<({'|'.join(RAW)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[!?][^>]*>|[^<]+|<", re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
 
 
 def _is_around(tag: str, attributes: str, in_root: bool) -> bool:
-    """Whether an element holds menus, adverts, comments and the like; an article's own header does not."""
-    if tag in AROUND_TAGS or tag == "header" and not in_root or _HIDDEN.search(attributes):
+    """Whether an element holds menus, adverts, comments and the like; an article's own header does not.
+
+    Authors name headings, and an article's sections, after their subject, so
+    those ids tell nothing. Within an article only whole names count.
+    """
+    if tag in AROUND_TAGS or tag == "header" and not in_root:
+        return True
+    given: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        given.setdefault(name.lower(), "".join(values))
+    if "hidden" in given or _NOT_SHOWN.search(given.get("style", "")):
         return True
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return tag not in ROOTS and tag != "body" and not AROUND_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+    if tag in ROOTS or tag == "body":
+        return False
+    by_subject = tag in HEADINGS or in_root and tag == "section"
+    names = " ".join(given.get(x, "") for x in ("class", "role", *(() if by_subject else ("id",)))).lower()
+    return not AROUND_NAMES.isdisjoint(names.split() if in_root else re.split(r"[\s_-]+", names))
 
 
 def page_lines(html: str | None) -> list[tuple[str, int, bool]]:
