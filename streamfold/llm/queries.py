@@ -16,6 +16,7 @@ from streamfold.llm.html import extract_main_text
 from streamfold.llm.language_model import language_scores
 from streamfold.llm.lines import repeated_lines
 from streamfold.llm.mixing import mix_sources
+from streamfold.llm.quality import fit_likeness, quality_rules
 from streamfold.llm.simhash import near_duplicates
 from streamfold.llm.substrings import remove_repeats
 from streamfold.llm.toxicity import fit_toxicity, score_toxicity
@@ -109,3 +110,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = remove_repeats(read_table(spark, data_dir, "documents"), length=200)
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("bigint").alias("n_removed"),
                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule counts of each document, and whether it passes them and reads like those that ``labels`` calls good."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules(docs, fit_likeness(docs, read_table(spark, data_dir, "labels")))
