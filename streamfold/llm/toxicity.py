@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -57,48 +58,50 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -40, 40)))
 
 
-def fit_machine(rows: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int = 12, rate: float = 0.05, sure: float = 3.0,
-                lasso: float = 30.0, ridge: float = 60.0, batch: int = 256, seed: int = 1) -> ToxicityModel:
-    """Fit bias, weights and pairwise factors of all buckets in ``rows`` by logistic loss with sparse Adagrad steps.
+def fit_machine(terms: np.ndarray, sizes: np.ndarray, labels: np.ndarray, rank: int = 4, epochs: int = 12, rate: float = 0.05,
+                sure: float = 3.0, lasso: float = 30.0, ridge: float = 60.0, batch: int = 256, seed: int = 1) -> ToxicityModel:
+    """Fit bias, weights and pairwise factors of all buckets by logistic loss with sparse Adagrad steps.
 
+    ``terms`` holds the buckets of all texts end to end, ``sizes`` of each text.
     A weight starts at the log odds of its bucket, less ``sure`` standard errors,
     so that words of one or two texts don't explain these texts alone. ``lasso``
     holds weights to their start and ``ridge`` holds factors to zero; both count
     in texts. A step changes only buckets that its texts hold.
     """
     rng = np.random.default_rng(seed)
-    sizes = np.array([len(r) for r in rows])
-    used, terms = np.unique(np.concatenate(rows), return_inverse=True)
-    toxic = np.bincount(terms, np.repeat(labels, sizes), len(used))
-    clean = np.bincount(terms, minlength=len(used)) - toxic
+    ends, order, batches = np.cumsum(sizes), rng.permutation(len(sizes)), []
+    counts, held_by = np.zeros((2, BUCKETS)), np.zeros((BUCKETS, 1))
+    for at in range(0, len(order), batch):
+        chosen = order[at:at + batch]
+        held = np.concatenate([terms[ends[i] - sizes[i]:ends[i]] for i in chosen])
+        text = np.repeat(np.arange(len(chosen), dtype=np.int16), sizes[chosen])
+        by_term = np.argsort(held, kind="stable")
+        batches.append((held[by_term], text[by_term], labels[chosen]))
+        for label in (0, 1):
+            counts[label] += np.bincount(held[labels[chosen][text] == label], minlength=BUCKETS)
+        held_by[held] += 1
+    clean, toxic = counts
     n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
     odds = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
     start = np.sign(odds) * np.maximum(np.abs(odds) - sure * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)), 0)
-    params = np.column_stack([start, rng.normal(0, 0.02, (len(used), rank))])
-    squares, held_by = np.ones(params.shape), np.zeros((len(used), 1))
+    params = np.column_stack([start, rng.normal(0, 0.02, (BUCKETS, rank))])
+    params[clean + toxic == 0] = 0
+    squares = np.ones(params.shape)
     bias, bias_square = np.log((n_toxic + 0.5) / (n_clean + 0.5)), 1.0
 
-    rows = np.split(terms.astype(np.int32), np.cumsum(sizes)[:-1])
-    order, batches = rng.permutation(len(rows)), []
-    for at in range(0, len(rows), batch):
-        chosen = order[at:at + batch]
-        held, size = np.concatenate([rows[i] for i in chosen]), sizes[chosen]
-        by_term = np.argsort(held, kind="stable")
-        distinct, first = np.unique(held[by_term], return_index=True)
-        held_by[distinct] += 1
-        text = np.repeat(np.arange(len(chosen), dtype=np.int32), size)[by_term]
-        batches.append((held, (np.cumsum(size) - size)[size > 0], size > 0, text, distinct, first, labels[chosen]))
     for _ in range(epochs):
         for at in rng.permutation(len(batches)):
-            held, begins, filled, text, distinct, first, wanted = batches[at]
+            held, text, wanted = batches[at]
             if not len(held):
                 continue
-            own, sums, own_squares = params[held], np.zeros((len(wanted), rank + 1)), np.zeros(len(wanted))
-            sums[filled] = np.add.reduceat(own, begins)
-            own_squares[filled] = np.add.reduceat((own[:, 1:] ** 2).sum(axis=1), begins)
+            own = params[held]
+            sums = np.column_stack([np.bincount(text, column, len(wanted)) for column in own.T])
+            own_squares = np.bincount(text, (own[:, 1:] ** 2).sum(axis=1), len(wanted))
             raw = bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - own_squares)
             error = 1 / (1 + np.exp(-np.clip(raw, -40, 40))) - wanted
             sums[:, 0] = 1
+            first = np.flatnonzero(np.diff(held, prepend=-1))
+            distinct = held[first]
             slope, now = np.add.reduceat((error[:, None] * sums)[text], first), params[distinct]
             slope[:, 1:] -= slope[:, :1] * now[:, 1:]
             squares[distinct] += slope ** 2
@@ -111,9 +114,7 @@ def fit_machine(rows: list[np.ndarray], labels: np.ndarray, rank: int = 4, epoch
             params[distinct] = now
             bias_square += error.sum() ** 2
             bias -= rate * error.sum() / np.sqrt(bias_square)
-    every = np.zeros((BUCKETS, rank + 1), np.float32)
-    every[used] = params
-    return ToxicityModel(float(bias), every[:, 0].copy(), every[:, 1:].copy())
+    return ToxicityModel(float(bias), params[:, 0].astype(np.float32), params[:, 1:].astype(np.float32))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
@@ -139,11 +140,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
     sample = saved(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
                    .select("label", "text").mapInPandas(terms_of, "label int, terms array<int>"), "labelled-terms")
-    kept = sample.toArrow().to_pandas()
-    if kept.empty:
+    kept = sample.select("label", "terms", F.xxhash64("label", "terms").alias("print")).toArrow().combine_chunks()
+    if not kept.num_rows:
         return ToxicityModel(0.0, np.zeros(BUCKETS, np.float32), np.zeros((BUCKETS, 1), np.float32))
-    kept = kept.assign(order=[t.tobytes() for t in kept["terms"]]).sort_values(["label", "order"])
-    return fit_machine(kept["terms"].tolist(), kept["label"].to_numpy(float))
+    kept = kept.take(pc.sort_indices(kept["print"])).combine_chunks()  # the same order in every run
+    terms = kept["terms"].combine_chunks()
+    return fit_machine(terms.flatten().to_numpy(), np.diff(terms.offsets.to_numpy()), kept["label"].to_numpy().astype(float))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
