@@ -134,11 +134,11 @@ def weighted_tree(grams: DataFrame, depth: int) -> DataFrame:
     mixed = root.select("node", (F.col("share") * F.col("estimate")).alias("p"), (1 - F.col("share")).alias("rest"))
     for d in range(1, depth + 1):
         parent = mixed.select(F.col("node").alias("parent"), F.col("p").alias("above"), F.col("rest").alias("left"))
-        mixed = (levels.pop().withColumn("parent", F.col("node").bitwiseAND((1 << 8 * d) - 1)).join(parent, "parent")
+        mixed = (levels.pop().withColumn("parent", F.col("node").bitwiseAND((1 << 8 * d) - 1)).join(parent.hint("merge"), "parent")
                  .select("node", (F.col("above") + F.col("left") * F.col("share") * F.col("estimate")).alias("p"),
                          (F.col("left") * (1 - F.col("share"))).alias("rest")))
     chance = F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return _bits(grams).join(mixed, "node").groupBy("gram").agg(F.sum(F.log10(chance)).alias("log_p"))
+    return _bits(grams).join(mixed.hint("merge"), "node").groupBy("gram").agg(F.sum(F.log10(chance)).alias("log_p"))
 
 
 class GramTable:
