@@ -148,8 +148,11 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows that share a transaction id are copies, so one row per id is kept;
     the shuffle is keyed on the id alone.
     """
-    return (read_table(spark, data_dir, "txn_events").filter(F.col("amount").isNotNull())
-            .dropDuplicates(["transaction_id"]))
+    return distinct_payments(read_table(spark, data_dir, "txn_events"))
+
+
+def distinct_payments(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("amount").isNotNull()).dropDuplicates(["transaction_id"])
 
 
 def match_repeated(spark: SparkSession, data_dir: str, small: float = 10.0, times: int = 3,
@@ -176,16 +179,20 @@ SELECT * FROM runs WHERE n >= 3
 """
 
 
-def fraud_patterns(spark: SparkSession, data_dir: str, small: float = 10.0, large: float = 5000.0,
-                   times: int = 3, within_ms: int = 5 * MINUTE_MS) -> DataFrame:
-    """Small payments followed by a large one within 5 minutes (FRAUD), or timed out (SUSPICIOUS).
+def fraud_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small payments followed by a large one within 5 minutes (FRAUD), or timed out (SUSPICIOUS)."""
+    return fraud_candidates(_payments(spark, data_dir))
+
+
+def fraud_candidates(pays: DataFrame, small: float = 10.0, large: float = 5000.0, times: int = 3,
+                     within_ms: int = 5 * MINUTE_MS) -> DataFrame:
+    """One row per small payment: the start of a fraud, or of a pattern that times out.
 
     Every small payment S starts a candidate. L is the first large payment
     after S. With L inside the bound and at least ``times`` small payments
     from S up to L, it is fraud listing those payments and L; otherwise the
     candidate times out at S + 5 min with the sum of its small payments.
     """
-    pays = _payments(spark, data_dir)
     is_large = F.col("amount") > large
     d = with_first_later(pays, ["user_id"], TXN_ORDER, is_large, ["timestamp", "transaction_id", "amount"], "__L",
                          chunk=_hour())
@@ -251,6 +258,11 @@ LATERAL (SELECT f.in_time AND coalesce(bl.n, 0) >= 3 AS is_fraud)
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose score from amount, gap and city is 50 or more, with their risk level."""
+    return risky_payments(_payments(spark, data_dir)).select("transaction_id", "user_id", "score", "level")
+
+
+def risky_payments(pays: DataFrame) -> DataFrame:
     """Score payments 0..100 from amount against the running mean, the gap and a new city.
 
     Per user, in (time, id) order: the count and mean so far (this payment
@@ -258,7 +270,7 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     new. All four are computed per user and hour with the chunked running
     scans, so a user with a large share of the payments spreads over tasks.
     """
-    pays = _payments(spark, data_dir).withColumn("__city", F.coalesce("city", F.lit("unknown")))
+    pays = pays.withColumn("__city", F.coalesce("city", F.lit("unknown")))
     hour = F.floor(F.col("timestamp") / HOUR_MS)
     d = running_totals_and_previous(pays, ["user_id"], TXN_ORDER, hour,
                                     {"__n": F.lit(1).cast("bigint"), "__sum": F.col("amount")},
@@ -272,7 +284,7 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     c = F.when((F.col("__n") > 3) & F.col("__new_city"), 30.0).otherwise(0.0)
     score = F.least(F.greatest(a + b + c, F.lit(0.0)), F.lit(100.0))
     return (d.withColumn("score", score).filter(F.col("score") >= 50)
-            .select("transaction_id", "user_id", "score",
+            .select("transaction_id", "user_id", "score", "amount", "timestamp",
                     F.when(F.col("score") >= 80, "HIGH").otherwise("MEDIUM").alias("level")))
 
 
