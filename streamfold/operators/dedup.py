@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,12 +55,14 @@ def dedup_hashed(df: DataFrame, id_col: str, ts: str, tie: Sequence[str], ttl_ms
     return dedup_ttl(df, F.xxhash64(F.col(id_col)), ts, tie, ttl_ms)
 
 
-def bloom_parameters(n_items: int, fpp: float) -> tuple[int, int]:
-    """Bits ``m`` and hash count ``k`` of a Bloom filter for ``n_items`` at ``fpp``."""
-    n = max(int(n_items), 1)
-    m = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
-    k = max(1, int(round(m / n * math.log(2))))
-    return m, k
+#: 64-bit words of a block of the Bloom filter; an id sets one bit in each.
+BLOOM_WORDS = 8
+
+
+def bloom_blocks(n_items: int, fpp: float, margin: float = 1.3) -> int:
+    """Blocks that a Bloom filter needs for ``n_items`` at ``fpp``; the ``margin`` allows for unevenly filled ones."""
+    filled = fpp ** (1 / BLOOM_WORDS)
+    return max(1, math.ceil(margin * max(n_items, 1) / (64 * -math.log(1 - filled))))
 
 
 def dedup_bloom(df: DataFrame, id_col: str, arrival: Sequence[str], batch: Column,
@@ -68,31 +71,28 @@ def dedup_bloom(df: DataFrame, id_col: str, arrival: Sequence[str], batch: Colum
 
     Rows are cut into arrival batches (``batch`` never decreases along
     ``arrival``). Inside a batch the first row per id is found exactly; across
-    batches a Bloom filter answers "seen before". The filter is held as a table
-    of bit positions with the first batch that set each one, so the filter seen
-    by batch ``b`` is every position set by a batch before ``b``. Repeats are
-    always dropped; a first occurrence is wrongly dropped with probability
-    about ``fpp``.
+    batches a Bloom filter answers "seen before". Each batch has a filter of its
+    own, in blocks of 512 bits, and the filters of all earlier batches are merged by
+    bitwise OR. Filters are built before they are shuffled, so they take some 20 bits
+    per id. Repeats are always dropped; a first occurrence is wrongly dropped with
+    probability of at most about ``fpp``.
     """
     order = F.struct(*[F.col(c) for c in arrival])
     firsts = (df.withColumn("__batch", batch)
               .groupBy("__batch", id_col).agg(F.min(order).alias("__first")))
     if expected_items is None:
         expected_items = firsts.select(F.approx_count_distinct(id_col)).first()[0]
-    m, k = bloom_parameters(expected_items, fpp)
-    h1 = F.pmod(F.xxhash64(F.col(id_col)), F.lit(m))
-    h2 = F.pmod(F.xxhash64(F.col(id_col), F.lit("second-hash")), F.lit(m))
-    positions = firsts.select(
-        "__batch", id_col, "__first",
-        F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("__i"),
-        h1.alias("__h1"), h2.alias("__h2"),
-    ).withColumn("__pos", F.pmod(F.col("__h1") + F.col("__i") * F.col("__h2"), F.lit(m)))
-    first_set = positions.groupBy("__pos").agg(F.min("__batch").alias("__set_in"))
-    probed = (positions.join(first_set, "__pos")
-              .groupBy("__batch", id_col, "__first")
-              .agg(F.max("__set_in").alias("__newest")))
-    kept = probed.filter(F.col("__newest") >= F.col("__batch"))
-    return kept.select("__first.*", id_col)
+    words = [f"__word{i}" for i in range(BLOOM_WORDS)]
+    place = F.xxhash64(F.col(id_col), F.lit("bits"))
+    bit = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(place, 6 * i).bitwiseAND(63).cast("int")).alias(w)
+           for i, w in enumerate(words)]
+    block = F.pmod(F.xxhash64(F.col(id_col)), F.lit(bloom_blocks(expected_items, fpp))).alias("__block")
+    marked = firsts.select("*", block, *bit)
+    earlier = Window.partitionBy("__block").orderBy("__batch").rowsBetween(Window.unboundedPreceding, -1)
+    seen = (marked.groupBy("__batch", "__block").agg(*[F.bit_or(w).alias(w) for w in words])
+            .select("__batch", "__block", *[F.coalesce(F.bit_or(w).over(earlier), F.lit(0)).alias(f"{w}_seen") for w in words]))
+    is_new = reduce(lambda a, b: a | b, [F.col(w).bitwiseAND(F.col(f"{w}_seen")) == 0 for w in words])
+    return marked.join(seen, ["__batch", "__block"]).filter(is_new).select("__first.*", id_col)
 
 
 def dedup_monotonic(df: DataFrame, keys: Sequence[str], ts: str, arrival: Sequence[str],
