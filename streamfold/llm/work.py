@@ -12,9 +12,22 @@ from streamfold.sources.tables import save_table
 SPACES = "[\\x20\\x09-\\x0D]+"
 
 
+#: Whether a query's shuffle files are removed when it ends, and not at some later time.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a work table in the shared checkpoint folder and return it read back."""
-    return save_table(df.sparkSession, df, scratch_dir(df.sparkSession, name))
+    """Write ``df`` as a work table in the shared checkpoint folder and return it read back.
+
+    All later steps read the table, so the shuffle files behind it leave the executors' disks at once.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        return save_table(df.sparkSession, df, scratch_dir(df.sparkSession, name))
+    finally:
+        conf.set(CLEANUP, before)
 
 
 def fold_of(key: str | Column, folds: int = 5) -> Column:
