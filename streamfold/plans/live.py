@@ -7,7 +7,7 @@ resume. The results don't depend on how the input is cut into batches.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -203,3 +203,54 @@ def read_fraud_matches(spark: SparkSession, path: str, kind: str | None = None,
 FRAUD_MATCHES_SQL = f"""
 SELECT start_transaction_id, user_id, kind, risk, detect_time, amount, transaction_ids FROM ({FRAUD_PATTERNS_SQL})
 """
+
+
+# ------------------------------------------------------------ visitors who fall idle
+
+IDLE_MS = 30 * MINUTE_MS
+IDLE = "user_id string, slot long, due long, span_start long, last_view long, views long"
+
+
+def _view_pieces(pages: DataFrame) -> DataFrame:
+    """Views by visitor and half hour: so close together that they belong to one span."""
+    return (pages.filter(F.col("user_id").isNotNull()).groupBy("user_id", F.floor(F.col("timestamp") / IDLE_MS).alias("piece"))
+            .agg(F.min("timestamp").alias("span_start"), F.max("timestamp").alias("last_view"), F.count(F.lit(1)).alias("views"))
+            .drop("piece"))
+
+
+def _idle_spans(pieces: DataFrame) -> DataFrame:
+    """Join pieces that are at most half an hour apart; a visitor has at most one per half hour and batch."""
+    by_start = Window.partitionBy("user_id").orderBy("span_start")
+    seen = F.max("last_view").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (pieces.withColumn("new", F.coalesce((F.col("span_start") - seen > IDLE_MS).cast("int"), F.lit(1)))
+             .withColumn("span", F.sum("new").over(by_start)).groupBy("user_id", "span")
+             .agg(F.min("span_start").alias("span_start"), F.max("last_view").alias("last_view"), F.sum("views").alias("views")))
+    return spans.select("user_id", F.lit(0).cast("long").alias("slot"), (F.col("last_view") + IDLE_MS + 1).alias("due"),
+                        "span_start", "last_view", "views")
+
+
+def idle_notices(pages: DataFrame, path: str, checkpoint: str, parts: int = 32) -> DataStreamWriter:
+    """Give notice of each visitor without a page view for half an hour of event time, with the views before.
+
+    However late a view comes, it counts: it can prolong a span or join two, and the visitor's notices are then
+    written anew. Visitors are stored in ``parts`` groups as one row per half hour with views, not as single views.
+    """
+    return corrected(pages, "user_id", F.lit(0).cast("long"), 0, F.pmod(F.xxhash64("user_id"), F.lit(parts)), _idle_spans, IDLE,
+                     path, checkpoint, pack=_view_pieces)
+
+
+def read_idle_notices(spark: SparkSession, path: str) -> DataFrame:
+    return read_corrected(spark, path, "user_id").select(
+        "user_id", event_time(F.col("last_view") + IDLE_MS).alias("notice_time"), event_time("span_start").alias("span_start"),
+        event_time("last_view").alias("last_view"), "views")
+
+
+IDLE_NOTICES_SQL = """
+WITH v AS (
+  SELECT user_id, timestamp AS t, coalesce(timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) > 1800000, true) AS new
+  FROM page_access WHERE user_id IS NOT NULL
+),
+s AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_id ORDER BY t) AS span FROM v)
+SELECT user_id, epoch_ms(max(t) + 1800000) AS notice_time, epoch_ms(min(t)) AS span_start, epoch_ms(max(t)) AS last_view, count(*) AS views
+FROM s GROUP BY user_id, span HAVING max(t) + 1800000 < (SELECT max(timestamp) FROM page_access)
+"""

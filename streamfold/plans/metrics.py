@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,14 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from streamfold.functions.metrics import finite_number, map_number, point_line
 from streamfold.operators.aggregate import extreme_row, mean_aggregate, value_histogram
 from streamfold.operators.dedup import dedup_monotonic, emit_on_change
-from streamfold.operators.joins import asof_versions, broadcast_if_small, versions_with_validity
+from streamfold.operators.joins import asof_versions, broadcast_if_small, lookup_join, versions_with_validity
 from streamfold.operators.models import score_with_previous_model, window_regressions
 from streamfold.operators.scan import neighbor_row, running_last
 from streamfold.operators.windows import distinct_count, event_time, sliding, tumbling, window_values
 from streamfold.session import scratch_dir
-from streamfold.sources.tables import read_table, save_table
+from streamfold.sources.stores import KeyedFolder
+from streamfold.sources.tables import read_stream, read_table, save_table
 from streamfold.streaming.refresh import RefreshingTable
-from streamfold.streaming.sinks import bulk_write, FolderStore, save_dead_letters
+from streamfold.streaming.runner import run_available
+from streamfold.streaming.sinks import bulk_write, FolderStore, read_folder_table, save_dead_letters
 from streamfold.streaming.state import silence_alerts
 
 ARRIVAL = ["kafka_partition", "kafka_offset"]
@@ -317,8 +321,8 @@ def _reading_time():
     return event_time("timestamp")
 
 
-def dynamic_rule_alerts_of(metrics: DataFrame, versions: DataFrame) -> DataFrame:
-    """Test each reading against the enabled rule versions live at its time."""
+def tested_readings(metrics: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each reading with every enabled rule version live at its time, and whether that rule ``fires``."""
     live = versions.filter(F.col("enabled")).select(
         "rule_id", F.col("metric_name").alias("rule_metric"), "operator", "threshold", "alert_level",
         "updated_at", "valid_until")
@@ -327,16 +331,32 @@ def dynamic_rule_alerts_of(metrics: DataFrame, versions: DataFrame) -> DataFrame
     v, t, op = F.col("value"), F.col("threshold"), F.col("operator")
     fires = (F.when(op == "GT", v > t).when(op == "GTE", v >= t).when(op == "LT", v < t)
              .when(op == "LTE", v <= t).otherwise(False))
-    return joined.filter(F.coalesce(fires, F.lit(False))).select(
+    return joined.withColumn("fires", F.coalesce(fires, F.lit(False))).drop("rule_metric")
+
+
+def dynamic_rule_alerts_of(metrics: DataFrame, versions: DataFrame) -> DataFrame:
+    """Alerts of the readings that break a rule live at their time."""
+    return tested_readings(metrics, versions).filter("fires").select(
         "kafka_partition", "kafka_offset", "rule_id", "host", "metric_name", "value", "operator", "threshold",
         "alert_level", "alert_time")
 
 
-def dynamic_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts from every reading against the threshold rules live at its time."""
+def dynamic_rule_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts from every reading against the threshold rules live at its time, as one batch job."""
     return dynamic_rule_alerts_of(_metrics(spark, data_dir), rule_versions(spark, data_dir))
 
 
+def dynamic_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same alerts from a stream of readings and a stream of rule changes, written as they are raised.
+
+    All input so far is caught up in one batch, so every reading meets the versions that hold at its time.
+    """
+    root = scratch_dir(spark, "rule-alerts")
+    run_available(live_rule_alerts(read_stream(spark, data_dir, "server_metrics"), read_stream(spark, data_dir, "alert_rules"),
+                                   f"{root}/versions", f"{root}/alerts", f"{root}/checkpoint"))
+    return read_folder_table(spark, f"{root}/alerts").drop("batch_id")
+
+
 RULE_VERSIONS_SQL = """
 SELECT *, lead(updated_at) OVER (PARTITION BY rule_id ORDER BY updated_at) AS valid_until
 FROM (SELECT DISTINCT * FROM alert_rules)
@@ -420,15 +440,25 @@ def rule_store(spark: SparkSession, data_dir: str) -> DataFrame:
                        ["metric_name", "enabled", "threshold", "updated_at"])
 
 
-def lookup_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_rules(spark: SparkSession, data_dir: str, fetch: Callable[[str], list[dict]] | None = None,
+                 timeout_s: float = 30.0, failed_path: str | None = None) -> DataFrame:
     """Each reading with the stored rules of its metric; no match gives no row.
 
-    The store is a table here, so the lookup is a (size-checked broadcast)
-    join; ``streamfold.operators.joins.lookup_join`` serves stores reached
-    over the network with bounded concurrency and timeouts.
+    ``fetch`` asks the store for the rules of one metric name; without one, the
+    rules are put into a keyed folder store and asked for there. Each metric
+    name is looked up once, a bounded number at a time. A lookup that fails or
+    takes over ``timeout_s`` seconds is written to ``failed_path`` with its
+    reason, and its readings get no row.
     """
-    store = broadcast_if_small(rule_store(spark, data_dir))
-    return (_metrics(spark, data_dir).join(store, "metric_name")
+    if fetch is None:
+        fetch = KeyedFolder.write(rule_store(spark, data_dir), "metric_name", scratch_dir(spark, "rule-store"))
+    names = _metrics(spark, data_dir).select("metric_name").distinct()
+    answers = save_table(spark, lookup_join(names, "metric_name", fetch, "metric_name string, rule_id string, enabled boolean, threshold double",
+                                            timeout_s=timeout_s), scratch_dir(spark, "rule-answers"))
+    save_table(spark, answers.filter(F.col("lookup_error").isNotNull()).select("metric_name", "lookup_error"),
+               failed_path or scratch_dir(spark, "failed-lookups"))
+    found = broadcast_if_small(answers.filter(F.col("lookup_error").isNull()).drop("lookup_error"))
+    return (_metrics(spark, data_dir).join(found, "metric_name")
             .select("kafka_partition", "kafka_offset", "rule_id", "enabled", "threshold"))
 
 
@@ -488,11 +518,19 @@ def field_threshold_alerts_of(readings: DataFrame, rules: DataFrame) -> DataFram
         F.try_element_at("tags", F.lit("host_ip")).alias("host_ip"), "measurement", "value", "threshold", "rule_id")
 
 
-def field_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings whose rule field is above the rule's threshold."""
+def field_threshold_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose rule field is above the rule's threshold, as one batch job."""
     return field_threshold_alerts_of(_hosts(spark, data_dir), read_table(spark, data_dir, "field_rules"))
 
 
+def field_threshold_alerts(spark: SparkSession, data_dir: str, reload_s: float = 60.0) -> DataFrame:
+    """The same alerts from the stream of readings, against a rule table read anew every ``reload_s`` seconds."""
+    root = scratch_dir(spark, "field-alerts")
+    rules = RefreshingTable(lambda: read_table(spark, data_dir, "field_rules"), reload_s)
+    run_available(live_field_alerts(read_stream(spark, data_dir, "host_metrics"), rules, f"{root}/alerts", f"{root}/checkpoint"))
+    return read_folder_table(spark, f"{root}/alerts").drop("batch_id")
+
+
 def live_field_alerts(readings: DataFrame, rules: RefreshingTable, path: str, checkpoint: str) -> DataStreamWriter:
     """A writer raising field-threshold alerts on a reading stream against a rule table reloaded on a schedule.
 
@@ -521,7 +559,7 @@ FROM j WHERE isfinite(value) AND isfinite(threshold) AND value > threshold
 
 def broadcast_enrich_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field-threshold alerts with their active notification targets; unmatched alerts dropped."""
-    alerts = field_threshold_alerts(spark, data_dir)
+    alerts = field_threshold_alerts_batch(spark, data_dir)
     targets = broadcast_if_small(read_table(spark, data_dir, "notify_targets")
                                  .filter((F.col("status") == 0) & (F.col("type") == "field_rule"))
                                  .select("type_id", "target_id"))
@@ -538,7 +576,7 @@ FROM a JOIN notify_targets t ON t.type = 'field_rule' AND t.status = 0 AND t.typ
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbox: one text message per rule alert and distinct active recipient of that rule."""
-    alerts = dynamic_rule_alerts(spark, data_dir)
+    alerts = dynamic_rule_alerts_batch(spark, data_dir)
     targets = broadcast_if_small(read_table(spark, data_dir, "notify_targets")
                                  .filter((F.col("status") == 0) & (F.col("type") == "alert_rule"))
                                  .select(F.col("type_id").alias("rule_id"), "target_id").distinct())

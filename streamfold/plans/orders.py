@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +56,17 @@ FROM v2
 """
 
 
-def clean(messages: DataFrame) -> DataFrame:
+def clean(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Decode, reject with a reason (first failure wins), and fill defaults.
 
     Reasons in order: ``parse_error`` (not a JSON object or a member of the
     wrong type), ``missing_order_id`` (missing, null or empty), then
     ``invalid_amount`` (missing, null or negative). Clean rows get province
     ``unknown`` when null or empty and payment method ``OTHER`` when null.
+    ``keep`` names message columns to return as well.
     """
-    decoded = decode_columns(spread_for_cpu(messages.select("kafka_partition", "kafka_offset", "value")), "value",
-                             ORDER_FIELDS, "__bad")
+    columns = dict.fromkeys(["kafka_partition", "kafka_offset", "value", *keep])
+    decoded = decode_columns(spread_for_cpu(messages.select(*columns)), "value", ORDER_FIELDS, "__bad")
     values = {c: F.col(c) for c in ORDER_COLUMNS}
     oid, amount = values["order_id"], values["total_amount"]
     reason = (F.when(F.col("__bad"), "parse_error")
@@ -80,7 +82,7 @@ def clean(messages: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset",
         F.when(is_clean, "clean").otherwise("reject").alias("route"), "reason",
         F.when(~is_clean, F.col("value")).alias("raw"),
-        *[F.when(is_clean, filled[c]).alias(c) for c in ORDER_COLUMNS])
+        *[F.when(is_clean, filled[c]).alias(c) for c in ORDER_COLUMNS], *keep)
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +122,9 @@ FROM r
 CLEAN_ROWS_SQL = f"SELECT * FROM ({CLEAN_ORDERS_SQL}) WHERE route = 'clean'"
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean order rows only, with their source value kept as ``body``."""
-    msgs = _messages(spark, data_dir)
-    return clean(msgs).filter(F.col("route") == "clean")
+def clean_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean order rows only, with the message columns named in ``keep``."""
+    return clean(_messages(spark, data_dir), keep).filter(F.col("route") == "clean")
 
 
 def order_window_stats(orders: DataFrame, positive_only: bool = False, drop_null_category: bool = False) -> DataFrame:
@@ -238,11 +239,7 @@ def queue_envelopes(orders: DataFrame) -> DataFrame:
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue envelopes for clean orders."""
-    msgs = _messages(spark, data_dir)
-    cleaned = clean(msgs).filter(F.col("route") == "clean")
-    with_body = cleaned.join(msgs.select("kafka_partition", "kafka_offset", "value"),
-                             ["kafka_partition", "kafka_offset"])
-    return queue_envelopes(with_body)
+    return queue_envelopes(clean_rows(spark, data_dir, keep=("value",)))
 
 
 ROUTE_MESSAGES_SQL = f"""

@@ -1,4 +1,4 @@
-"""External stores read by a parallel scan over key ranges.
+"""External stores read by a parallel scan over key ranges, or asked for one key at a time.
 
 A wide-column store (HBase, Cassandra and the like) is read split by split:
 each key range becomes one input partition of a Python data source, and
@@ -10,6 +10,8 @@ version) and ``cells_to_rows`` turns them into typed rows.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -20,6 +22,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
+def arrow_uri(path: str) -> str:
+    """Hadoop-style ``file:/x`` paths as the ``file:///x`` URIs Arrow expects."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path
+
+
+@dataclass
+class KeyedFolder:
+    """A store that answers for one key at a time: the rows of each key lie as JSON lines in a folder of their own.
+
+    It suits small tables of few keys. ``path`` may be any file system URI that Arrow opens.
+    """
+
+    path: str
+
+    @classmethod
+    def write(cls, rows: DataFrame, key: str, path: str) -> KeyedFolder:
+        rows.withColumn("of", F.md5(F.col(key).cast("binary"))).repartition("of").write.partitionBy("of").json(path)
+        return cls(path)
+
+    def __call__(self, key: str) -> list[dict]:
+        from pyarrow import fs as pafs
+
+        filesystem, root = pafs.FileSystem.from_uri(arrow_uri(self.path))
+        folder = pafs.FileSelector(f"{root}/of={hashlib.md5(key.encode()).hexdigest()}", allow_not_found=True)
+        found = []
+        for file in filesystem.get_file_info(folder):
+            if file.base_name.startswith("part-"):
+                with filesystem.open_input_stream(file.path) as lines:
+                    found += [json.loads(line) for line in lines.read().splitlines()]
+        return found
+
+
 @dataclass
 class KeyRange(InputPartition):
     """One split of a scan: keys from ``start`` (inclusive) to ``end`` (exclusive)."""

@@ -70,16 +70,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one named table with its declared schema.
+    """Streaming read of one named table with its declared schema, or else the schema of its files.
 
     A table stored as a folder of files streams file by file. A table stored
     as a single file is streamed from its folder with a file-name filter,
     since a file stream source needs a folder.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS.get(name) or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(data_dir, name)
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
     return reader.parquet(path)

@@ -152,7 +152,8 @@ def read_means(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------ results that late rows correct
 
 def corrected(stream: DataFrame, key: str, slot: Column, reach: int, part: Column, compute: Callable[[DataFrame], DataFrame],
-              result: str, path: str, checkpoint: str, ts: str = "timestamp") -> DataStreamWriter:
+              result: str, path: str, checkpoint: str, ts: str = "timestamp",
+              pack: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
     """Keep what ``compute`` derives from all rows so far right, whenever a row arrives.
 
     ``slot`` numbers the rows of a key by time, and a row can change results of
@@ -160,6 +161,7 @@ def corrected(stream: DataFrame, key: str, slot: Column, reach: int, part: Colum
     those that the touched slots depend on, and writes the results of these
     slots anew; ``read_corrected`` takes each slot's newest ones. ``part`` is computed
     from ``key`` and ``slot`` and divides the stored rows, so that a batch reads only parts it touches.
+    ``pack`` may shrink a batch to the rows that are stored and that ``compute`` gets.
 
     ``compute`` returns ``result`` columns: the key, ``slot``, ``due`` and others. A row with a ``due`` time (ms)
     waits in the state (``waiting``) and is published only when the newest event time reaches it.
@@ -168,7 +170,7 @@ def corrected(stream: DataFrame, key: str, slot: Column, reach: int, part: Colum
 
     def step(batch: DataFrame, state: Tables, batch_id: int) -> tuple[Tables, Tables]:
         spark = batch.sparkSession
-        rows = batch.withColumn("slot", slot).withColumn("part", part.cast("bigint"))
+        rows = (pack(batch) if pack else batch).withColumn("slot", slot).withColumn("part", part.cast("bigint"))
         rows.write.mode("overwrite").partitionBy("part").parquet(f"{root}/rows/batch_id={batch_id}")
         steps = F.explode(F.sequence(F.lit(0), F.lit(reach))).alias("step")
         touched = rows.select(key, "slot", steps).select(key, (F.col("slot") - F.col("step")).alias("slot")).distinct().persist()

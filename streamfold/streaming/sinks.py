@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from streamfold.sources.stores import arrow_uri
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -153,13 +155,6 @@ def save_dead_letters(failed: DataFrame, path: str) -> None:
     failed.write.mode("errorifexists").json(path)
 
 
-def _arrow_uri(path: str) -> str:
-    """Hadoop-style ``file:/x`` paths as the ``file:///x`` URIs Arrow expects."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
-    return path
-
-
 class RequestTooLarge(Exception):
     """The store refused a request above its size limit."""
 
@@ -201,7 +196,7 @@ class FolderStore:
         body = b"".join(self._entries(batch))
         if len(body) > self.max_request_bytes:
             raise RequestTooLarge(f"request of {len(body)} bytes is over the {self.max_request_bytes}-byte limit")
-        filesystem, root = pafs.FileSystem.from_uri(_arrow_uri(self.path))
+        filesystem, root = pafs.FileSystem.from_uri(arrow_uri(self.path))
         filesystem.create_dir(root, recursive=True)
         with filesystem.open_output_stream(f"{root}/{key}.ndjson") as out:
             out.write(body)

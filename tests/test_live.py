@@ -88,3 +88,14 @@ def test_updates_retract_before_they_add(spark):
     path = _run(spark, "page_access", batches, [*PLACE, "user_id"], live.user_changelog)
     rows = [tuple(r)[1:] for r in spark.read.parquet(path).coalesce(1).collect()]
     assert sorted(rows, key=lambda r: r[0]) == [(0, "+I", "u", 1), (2, "-U", "u", 1), (2, "+U", "u", 2)]
+
+
+def test_a_late_view_joins_two_idle_spans(spark):
+    view = lambda user, minute, offset: (user, *_at(0, offset, minute))
+    batches = [[view("a", 0, 0), view("a", 10, 1), view("b", 0, 2), view(None, 40, 3)],  # b is idle; a waits, as 40 is not past 10 + 30
+               [view("a", 60, 4)],                                                       # a was idle and is back
+               [view("a", 35, 5), view(None, 500, 6)]]                                   # late: a was never away for long
+    path = _run(spark, "page_access", batches, ["user_id", *PLACE], live.idle_notices)
+    fired = {(r["batch_id"], r["user_id"], (r["last_view"] - BASE) // MIN, r["views"]) for r in read_fold(spark, path, "published").collect()}
+    assert fired == {(0, "b", 0, 1), (1, "a", 10, 2), (2, "a", 60, 4)}
+    assert {(r["user_id"], r["views"]) for r in live.read_idle_notices(spark, path).collect()} == {("a", 4), ("b", 1)}
