@@ -16,8 +16,8 @@ from streamfold.llm.work import saved
 
 #: Bytes of text worked on at a time, and entries of a count table that a task holds before it passes them on.
 BLOCK, HELD = 1 << 22, 1 << 21
-#: Most grams in a table that executors receive at once, and most words.
-SLICE, FREQUENT = 1 << 21, 1 << 17
+#: Most grams in the table that executors receive, and most words.
+COMMON, FREQUENT = 1 << 21, 1 << 17
 #: Ends a text as a token; no word holds white space.
 END_TOKEN = b"\n"
 
@@ -105,7 +105,7 @@ def _bits(grams: DataFrame) -> DataFrame:
 
 
 def weighted_tree(grams: DataFrame, depth: int) -> DataFrame:
-    """Log10 probability of each gram's last byte after its context, ``(gram, log_p)``.
+    """Log10 probability of each gram's last byte after its context, ``(gram, n, log_p)``.
 
     A byte is eight binary decisions; each has a tree of contexts of 0 to
     ``depth`` bytes. From the deepest nodes up, a node's weighted probability
@@ -138,7 +138,7 @@ def weighted_tree(grams: DataFrame, depth: int) -> DataFrame:
                  .select("node", (F.col("above") + F.col("left") * F.col("share") * F.col("estimate")).alias("p"),
                          (F.col("left") * (1 - F.col("share"))).alias("rest")))
     chance = F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return _bits(grams).join(mixed.hint("merge"), "node").groupBy("gram").agg(F.sum(F.log10(chance)).alias("log_p"))
+    return _bits(grams).join(mixed.hint("merge"), "node").groupBy("gram", "n").agg(F.sum(F.log10(chance)).alias("log_p"))
 
 
 class GramTable:
@@ -172,29 +172,48 @@ class GramTable:
         return self.values[at]
 
 
-def _tree_scores(docs: DataFrame, table: DataFrame, depth: int) -> DataFrame:
+def _tree_scores(docs: DataFrame, table: DataFrame, depth: int, common: int) -> DataFrame:
     """Sum of the gram scores of each text as ``(id, print, score)``, one row per distinct document.
 
-    The table goes to the executors in slices of bounded size, each of which is held against all texts.
+    At most ``common`` grams, the most frequent ones, go to the executors as a
+    table. The others are counted within each text and joined with their scores.
     """
-    slices = max(1, math.ceil(table.count() / SLICE))
-    scored = None
-    for number in range(slices):
-        part = table.filter(F.pmod("gram", F.lit(slices)) == number).toArrow()
-        model = docs.sparkSession.sparkContext.broadcast(GramTable(part["gram"].to_numpy(), part["log_p"].to_numpy()))
-
-        def score(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sums = np.zeros(batch.num_rows)
-                texts = [t or b"" for t in batch.column(2).cast(pa.binary()).to_pylist()]
-                for grams, owners in text_grams(texts, depth):
-                    sums += np.bincount(owners, model.value(grams), batch.num_rows)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sums)], ["id", "print", "part"])
-
-        kind = docs.schema["id"].dataType.simpleString()
-        one = docs.select("id", "print", "text").mapInArrow(score, f"id {kind}, print bigint, part double")
-        scored = one if scored is None else scored.unionByName(one)
-    return scored.groupBy("id", "print").agg((F.avg("part") * slices).alias("score"))
+    level = F.floor(F.log2(F.col("n") + 1) * 8)
+    cut, held = math.inf, 0
+    for row in sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True):  # eight levels per doubling
+        held += row["count"]
+        if held > common:
+            break
+        cut = row["level"]
+    part = table.filter(level >= cut).select("gram", "log_p").toArrow()
+    model = docs.sparkSession.sparkContext.broadcast(GramTable(part["gram"].to_numpy(), part["log_p"].to_numpy()))
+    names = ["id", "print", "gram", "n", "part"]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.zeros(batch.num_rows)
+            texts = [t or b"" for t in batch.column(2).cast(pa.binary()).to_pylist()]
+            for grams, owners in text_grams(texts, depth):
+                values = model.value(grams)
+                sums += np.bincount(owners, values, batch.num_rows)
+                grams, owners = grams[values == 0], owners[values == 0]
+                order = np.lexsort((grams, owners))
+                grams, owners = grams[order], owners[order]
+                first = np.flatnonzero(np.r_[True, (np.diff(grams) != 0) | (np.diff(owners) != 0)][:len(grams)])
+                own, times = pa.array(owners[first]), np.diff(np.r_[first, len(grams)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(own), batch.column(1).take(own), pa.array(grams[first]),
+                                                  pa.array(times, pa.int64()), pa.array(np.zeros(len(first)))], names)
+            # a text's sum comes with a negative number for a gram, a different one each, so that such rows spread in the join
+            nothing = pa.array(-1 - np.abs(batch.column(1).to_numpy() >> 1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), nothing, pa.array(np.zeros(batch.num_rows, np.int64)),
+                                              pa.array(sums)], names)
+
+    kind = docs.schema["id"].dataType.simpleString()
+    counted = docs.select("id", "print", "text").mapInArrow(score, f"id {kind}, print bigint, gram bigint, n bigint, part double")
+    others = table.filter(level < cut).select("gram", "log_p")
+    total = F.sum(F.col("part") + F.coalesce(F.col("n") * F.col("log_p"), F.lit(0.0)))
+    return (counted.join(others.hint("merge"), "gram", "left").groupBy("id", "print")
+            .agg((total / F.count_if(F.col("gram") < 0)).alias("score")))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -255,7 +274,8 @@ def _word_scores(docs: DataFrame) -> DataFrame:
                     (F.col("common") + F.coalesce("other", F.lit(0.0))).alias("base_score")))
 
 
-def language_scores(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text", depth: int = 5) -> DataFrame:
+def language_scores(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text", depth: int = 5,
+                    common: int = COMMON) -> DataFrame:
     """Log10 probability of each whole text under a context-tree model of its bytes, and of its words by count.
 
     Both models learn from the rows where ``held_out`` is false. ``score`` is the
@@ -273,7 +293,7 @@ def language_scores(docs: DataFrame, held_out: str, key: str = "doc_id", text: s
     plain = docs.select(F.col(key).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.coalesce(text, F.lit("")).alias("text")).withColumn("print", F.xxhash64("text"))
     grams = saved(gram_counts(plain, "text", "held_out", depth), "grams")
-    tree = _tree_scores(plain, saved(weighted_tree(grams, depth), "gram-scores"), depth)
+    tree = _tree_scores(plain, saved(weighted_tree(grams, depth), "gram-scores"), depth, common)
     words = _word_scores(plain).withColumnRenamed("id", "own").withColumnRenamed("print", "own_print")
     same = F.col("own").eqNullSafe(F.col("id")) & (F.col("own_print") == F.col("print"))
     return words.join(tree, same).select(F.col("own").alias(key), "held_out", "n_tokens", "n_known", "train_tokens",
