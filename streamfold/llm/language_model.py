@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamfold.llm.work import saved
 
 #: Bytes of text worked on at a time, and entries of a count table that a task holds before it passes them on.
-BLOCK, HELD = 1 << 22, 1 << 21
+BLOCK, HELD = 1 << 20, 1 << 21
 #: Most grams in the table that executors receive, and most words.
 COMMON, FREQUENT = 1 << 21, 1 << 17
 #: Ends a text as a token; no word holds white space.
@@ -73,11 +73,11 @@ def gram_counts(docs: DataFrame, text: str, held_out: str, depth: int) -> DataFr
             learn = np.array([not h for h in batch.column(1).to_pylist()], bool)
             for grams, owners in text_grams(texts, depth):
                 held.append(_merged([(grams, learn[owners].astype(np.int64))]))
-            if sum(len(k) for k, _ in held) >= HELD:
-                held = [_merged(held)]
-            if held and len(held[0][0]) >= HELD:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["gram", "n"])
-                held = held[1:]
+                if sum(len(k) for k, _ in held[1:]) >= HELD // 2:
+                    held = [_merged(held)]
+                if len(held[0][0]) >= HELD:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["gram", "n"])
+                    held = held[1:]
         if held:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in _merged(held)], ["gram", "n"])
 
@@ -212,8 +212,10 @@ def _tree_scores(docs: DataFrame, table: DataFrame, depth: int, common: int) ->
     counted = docs.select("id", "print", "text").mapInArrow(score, f"id {kind}, print bigint, gram bigint, n bigint, part double")
     others = table.filter(level < cut).select("gram", "log_p")
     total = F.sum(F.col("part") + F.coalesce(F.col("n") * F.col("log_p"), F.lit(0.0)))
-    return (counted.join(others.hint("merge"), "gram", "left").groupBy("id", "print")
-            .agg((total / F.count_if(F.col("gram") < 0)).alias("score")))
+    scores = saved(counted.join(others.hint("merge"), "gram", "left").groupBy("id", "print")
+                   .agg((total / F.count_if(F.col("gram") < 0)).alias("score")), "tree-scores")
+    model.destroy()
+    return scores
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
