@@ -94,26 +94,30 @@ FROM w WHERE earlier IS NULL OR timestamp > earlier GROUP BY ALL
 CHANGES = "kafka_partition int, kafka_offset long, change string, user_id string, views long"
 
 
-def _count_changes(key, frames, state):
-    """Continue a user's count over the rows of one batch, in offset order."""
-    rows = pd.concat(list(frames), ignore_index=True).sort_values(["kafka_partition", "kafka_offset"])
-    before = state.get[0] if state.exists else 0
-    state.update((before + len(rows),))
-    new = rows.assign(change="+U", views=range(before + 1, before + len(rows) + 1))
+def _count_changes(group, frames, state):
+    """Continue the counts of a group of users over the rows of one batch, in offset order."""
+    rows = pd.concat(list(frames), ignore_index=True).sort_values(["kafka_partition", "kafka_offset"], ignore_index=True)
+    counts = dict(zip(*state.get)) if state.exists else {}
+    before = rows["user_id"].map(counts).fillna(0).astype("int64")
+    new = rows.assign(change="+U", views=before + rows.groupby("user_id").cumcount() + 1)
     new.loc[new["views"] == 1, "change"] = "+I"
     old = new[new["views"] > 1].assign(change="-U", views=lambda d: d["views"] - 1)
+    counts.update(new.groupby("user_id")["views"].max().items())
+    state.update((list(counts), [int(n) for n in counts.values()]))
     yield pd.concat([old, new]).sort_index(kind="stable")[["kafka_partition", "kafka_offset", "change", "user_id", "views"]]
 
 
-def user_changelog(pages: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def user_changelog(pages: DataFrame, path: str, checkpoint: str, groups: int = 256) -> DataStreamWriter:
     """Page views per user as a changelog: each view retracts the user's old count and adds the new one.
 
-    The count is the only state of a user. Rows of one user must reach the
+    The count is the only state of a user. Users are counted in ``groups``, one Python call per group and
+    batch; a checkpoint belongs to one number of groups. Rows of one user must reach the
     stream in the order of their offsets, as they do within a topic partition.
     """
-    views = pages.filter(F.col("user_id").isNotNull()).select("kafka_partition", "kafka_offset", "user_id")
-    return write_once(views.groupBy("user_id").applyInPandasWithState(_count_changes, CHANGES, "views long", "append", "NoTimeout"),
-                      path, checkpoint)
+    views = (pages.filter(F.col("user_id").isNotNull())
+             .select(F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("group"), "kafka_partition", "kafka_offset", "user_id"))
+    changes = views.groupBy("group").applyInPandasWithState(_count_changes, CHANGES, "users array<string>, views array<long>", "append", "NoTimeout")
+    return write_once(changes, path, checkpoint)
 
 
 USER_CHANGELOG_SQL = """

@@ -90,6 +90,23 @@ def test_updates_retract_before_they_add(spark):
     assert sorted(rows, key=lambda r: r[0]) == [(0, "+I", "u", 1), (2, "-U", "u", 1), (2, "+U", "u", 2)]
 
 
+def test_changelog_keeps_few_states_for_many_users(spark):
+    """Each user has a view in the first batch and two in the second; made up for the test."""
+    root = scratch_dir(spark, "test-changelog")
+    users = [f"u{i}" for i in range(40)]
+    batches = [[(*_at(0, start + i, 0), user) for i, user in enumerate(views)] for start, views in ((0, users), (40, users * 2))]
+    _write_files(f"{root}/in", [pd.DataFrame(b, columns=[*PLACE, "user_id"]).astype({"kafka_partition": "int32"}) for b in batches])
+    stream = spark.readStream.schema(SCHEMAS["page_access"]).option("maxFilesPerTrigger", "1").parquet(f"{root}/in")
+    query = run_available(live.user_changelog(stream, f"{root}/out", f"{root}/checkpoint"))
+    few = run_available(live.user_changelog(stream, f"{root}/few", f"{root}/few-checkpoint", groups=4))
+    assert few.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4 < query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    want = {(i, "+I", u, 1) for i, u in enumerate(users)} | {(40 * n + i, change, u, n + (change == "+U"))
+                                                             for n in (1, 2) for i, u in enumerate(users) for change in ("-U", "+U")}
+    for path in (f"{root}/out", f"{root}/few"):
+        rows = [tuple(r)[1:] for r in spark.read.parquet(path).collect()]
+        assert len(rows) == len(want) and set(rows) == want
+
+
 def test_a_late_view_joins_two_idle_spans(spark):
     view = lambda user, minute, offset: (user, *_at(0, offset, minute))
     batches = [[view("a", 0, 0), view("a", 10, 1), view("b", 0, 2), view(None, 40, 3)],  # b is idle; a waits, as 40 is not past 10 + 30
