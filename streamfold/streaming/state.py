@@ -102,50 +102,52 @@ class InactivitySpans(StatefulProcessor):
         pass
 
 
-def _spans_frame(key_cols: list[str], key, spans, gap_ms: int) -> pd.DataFrame:
-    data = {c: [key[i]] * len(spans) for i, c in enumerate(key_cols)}
-    data["span_start"] = [s[0] for s in spans]
-    data["span_end"] = [s[1] for s in spans]
-    data["events"] = [s[2] for s in spans]
-    data["closed_at"] = [s[1] + gap_ms for s in spans]
-    return pd.DataFrame(data)
-
-
-def _group_state_spans(key_cols: list[str], ts_col: str, gap_ms: int):
-    """The same span logic for ``applyInPandasWithState``: spans live in the group's state row,
-    and one event-time timeout per key is set to the earliest deadline of its open spans."""
-
-    def step(key, pdfs, state):
-        spans: list[tuple[int, int, int]] = []
-        if state.exists:
-            firsts, lasts, counts = state.get
-            spans = list(zip(firsts, lasts, counts))
+def _merge_by_key(spans: pd.DataFrame, gap_ms: int) -> pd.DataFrame:
+    """What ``merge_spans`` does, for the spans of many keys at once; ``spans`` has the key columns before its last three."""
+    keys = list(spans.columns[:-3])
+    spans = spans.assign(__key=spans.groupby(keys, dropna=False, sort=False).ngroup()).sort_values(["__key", "span_start"], ignore_index=True)
+    key = spans["__key"]
+    seen = spans.groupby("__key")["span_end"].cummax().shift(fill_value=0)
+    span = ((key != key.shift()) | (spans["span_start"] > seen + gap_ms)).cumsum()
+    merged = spans.groupby(span).agg({"span_start": "min", "span_end": "max", "events": "sum"})
+    return pd.concat([spans.loc[~span.duplicated(), keys].reset_index(drop=True), merged.reset_index(drop=True)], axis=1)
+
+
+def _group_state_spans(keys: list[str], ts_col: str, gap_ms: int):
+    """The same span logic for ``applyInPandasWithState``: the open spans of a group of keys live in its state row,
+    and one event-time timeout per group is set to the earliest deadline of these spans."""
+    columns = [*keys, "span_start", "span_end", "events"]
+
+    def step(group, pdfs, state):
+        spans = pd.DataFrame(dict(zip(columns, state.get if state.exists else [[]] * len(columns))))
+        spans = spans.astype(dict.fromkeys(keys, "object") | dict.fromkeys(columns[-3:], "int64"))
         if not state.hasTimedOut:
             for pdf in pdfs:
-                spans = merge_spans(spans + chunk_spans(pdf[ts_col].to_numpy(), gap_ms), gap_ms)
-        watermark = state.getCurrentWatermarkMs()
-        closed = [sp for sp in spans if sp[1] + gap_ms < watermark]
-        still_open = [sp for sp in spans if sp[1] + gap_ms >= watermark]
-        if still_open:
-            state.update(([sp[0] for sp in still_open], [sp[1] for sp in still_open],
-                          [sp[2] for sp in still_open]))
-            state.setTimeoutTimestamp(min(sp[1] for sp in still_open) + gap_ms)
+                rows = pdf[keys].assign(span_start=pdf[ts_col], span_end=pdf[ts_col], events=1)
+                spans = _merge_by_key(pd.concat([spans, rows], ignore_index=True) if len(spans) else rows, gap_ms)
+        closed_at = spans["span_end"] + gap_ms
+        is_closed = closed_at < state.getCurrentWatermarkMs()
+        still_open = spans[~is_closed]
+        if len(still_open):
+            state.update(tuple(still_open[c].tolist() for c in columns))
+            state.setTimeoutTimestamp(int(closed_at[~is_closed].min()))
         else:
             state.remove()
-        if closed:
-            yield _spans_frame(key_cols, key, closed, gap_ms)
+        if is_closed.any():
+            yield spans[is_closed].assign(closed_at=closed_at)
 
     return step
 
 
 def inactivity_spans(stream: DataFrame, keys: list[str], ts_ms: str, gap_ms: int,
-                     delay: str, engine: str = "group_state") -> DataFrame:
+                     delay: str, engine: str = "group_state", groups: int = 256) -> DataFrame:
     """Closed activity spans per key, computed with keyed state and event-time timers.
 
     ``stream`` carries epoch-millisecond times in ``ts_ms``; the watermark
-    trails the largest time seen by ``delay``. ``engine="group_state"`` keeps
-    the spans in ``applyInPandasWithState`` state, which travels with each
-    key's rows (one call per key and batch); ``engine="processor"`` runs the
+    trails the largest time seen by ``delay``. ``engine="group_state"`` deals
+    the keys over ``groups`` and keeps the spans in ``applyInPandasWithState``
+    state, so Python is called once per group and batch, however many keys there
+    are; a checkpoint belongs to one number of groups. ``engine="processor"`` runs the
     ``InactivitySpans`` processor under ``transformWithStateInPandas``, with
     list state and one timer per span, which needs the RocksDB state store.
     """
@@ -158,9 +160,15 @@ def inactivity_spans(stream: DataFrame, keys: list[str], ts_ms: str, gap_ms: int
     if engine == "processor":
         return d.groupBy(*keys).transformWithStateInPandas(
             InactivitySpans(keys, ts_ms, gap_ms), schema, "append", "EventTime")
-    state_schema = "firsts array<long>, lasts array<long>, counts array<long>"
-    return d.groupBy(*keys).applyInPandasWithState(
-        _group_state_spans(list(keys), ts_ms, gap_ms), schema, state_schema, "append", "EventTimeTimeout")
+    names = [f"__key{i}" for i in range(len(keys))]  # keys travel as text, which keeps nulls and long numbers as they are
+    grouped = d.select(F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("__group"), ts_ms, "__event_time",
+                       *[F.col(k).cast("string").alias(n) for k, n in zip(keys, names)]).groupBy("__group")
+    state_schema = ", ".join([*[f"{n} array<string>" for n in names], "firsts array<long>, lasts array<long>, counts array<long>"])
+    spans = grouped.applyInPandasWithState(
+        _group_state_spans(names, ts_ms, gap_ms), ", ".join([*[f"{n} string" for n in names], "span_start long, span_end long, events long, closed_at long"]),
+        state_schema, "append", "EventTimeTimeout")
+    return spans.select(*[F.col(n).cast(d.schema[k].dataType).alias(k) for k, n in zip(keys, names)],
+                        "span_start", "span_end", "events", "closed_at")
 
 
 def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0,

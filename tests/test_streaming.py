@@ -88,6 +88,23 @@ def test_inactivity_timers_match_session_windows(spark, engine):
     assert ("u1", BASE, BASE + 9 * MIN, 3, BASE + 14 * MIN) in got
 
 
+def test_many_keys_share_few_states(spark):
+    """Long numbers and null as keys, made up for the test, come back as they are."""
+    root = scratch_dir(spark, "test-groups")
+    keys = [None, *[(1 << 60) + i for i in range(30)]]
+    rows = [(k, BASE + m * MIN) for k in keys for m in (0, 4, 20)]
+    for part in (rows, [(1, BASE + 10_000 * MIN)]):
+        spark.createDataFrame(part, "key long, timestamp long").coalesce(1).write.mode("append").parquet(f"{root}/src")
+    stream = spark.readStream.schema("key long, timestamp long").option("maxFilesPerTrigger", "1").parquet(f"{root}/src")
+    spans = inactivity_spans(stream, ["key"], "timestamp", 5 * MIN, "20000 minutes", groups=4)
+    query = run_available(spans.writeStream.format("noop").option("checkpointLocation", f"{root}/open"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    spans = inactivity_spans(stream, ["key"], "timestamp", 5 * MIN, "0 seconds", groups=4)
+    run_available(spans.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/cp"))
+    got = [tuple(r) for r in spark.read.parquet(f"{root}/out").select("key", "span_start", "span_end", "events").collect()]
+    assert len(got) == 62 and set(got) == {(k, BASE + a * MIN, BASE + b * MIN, n) for k in keys for a, b, n in ((0, 4, 2), (20, 20, 1))}
+
+
 def test_saved_state_reads_back_as_counts(spark):
     root = scratch_dir(spark, "test-state")
     _write_files(f"{root}/src", [pd.DataFrame({"k": ["a", "b", "a", None]}), pd.DataFrame({"k": ["a"]})])
