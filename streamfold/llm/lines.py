@@ -28,15 +28,17 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(_split_words(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
-def _frequency_levels(texts: DataFrame, sample_rows: int) -> Column:
+def _frequency_levels(texts: DataFrame, sample_rows: int | None = None) -> Column:
     """One number per bucket of word hashes, for the highest byte: four times the binary logarithm of how often its words occur.
 
     Any order of words gives the same join result; this one makes the shared
-    words that bring lines together rare ones, for which some texts tell enough.
+    words that bring lines together rare ones. All words of all texts are counted,
+    or those of about ``sample_rows`` texts if that is given.
     Its size doesn't depend on the data.
     """
-    some = texts.sample(min(1.0, sample_rows / max(1, texts.count())), seed=1)
-    words = some.select(F.explode(_split_words(F.col("text"))).alias("word"))
+    if sample_rows is not None:
+        texts = texts.sample(min(1.0, sample_rows / max(1, texts.count())), seed=1)
+    words = texts.select(F.explode(_split_words(F.col("text"))).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int").alias("bucket")).count()
     levels = [1 << 56] * FREQUENCY_BUCKETS
     for row in counts.collect():
@@ -52,7 +54,7 @@ def _parity(words: Column, second: bool) -> Column:
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8,
-                   min_words: int = 1, sample_rows: int = 20_000) -> DataFrame:
+                   min_words: int = 1, sample_rows: int | None = None) -> DataFrame:
     """Lines that resemble an earlier line, as ``(key, print, line, exact, class)``.
 
     Two lines are similar when their sets of lower-case words have a Jaccard
@@ -68,7 +70,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     128-bit parity of each set rule out most others. The classes that are left
     are compared in full. Both joins only ask whether a match exists, so large
     groups of similar lines don't multiply.
-    How rare a word is comes from a sample of about ``sample_rows`` texts; this sets the order alone, and all lines are compared.
+    How rare a word is comes from all texts; with ``sample_rows``, from about so many. It sets the order alone.
 
     Lines with fewer than ``min_words`` different words are left alone; by default
     those without any word, so null and empty texts give no lines. Rows that repeat a key and its text count as one. A
@@ -77,13 +79,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     texts = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     levels = _frequency_levels(texts, sample_rows)
 
-    def coded(word: Column) -> Column:
+    def coded(hashed: Column) -> Column:
         """The hash of a word behind its level, so that rare words sort first."""
-        level = F.get(levels, F.xxhash64(word).bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int"))
-        return level.bitwiseOR(F.xxhash64(word).bitwiseAND((1 << 56) - 1))
+        level = F.get(levels, hashed.bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int"))
+        return level.bitwiseOR(hashed.bitwiseAND((1 << 56) - 1))
 
     split = texts.select("id", F.xxhash64("text").alias("print"), F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    words = F.array_remove(F.array_distinct(F.transform(_split_words(F.col("body")), coded)), coded(F.lit("")))
+    words = F.transform(_words(F.col("body")), coded)
     sets = (split.select(*PLACE, words.alias("words"))
             .select(*PLACE, F.size("words").alias("size"), _parity(F.col("words"), False).alias("all"), _parity(F.col("words"), True).alias("odd"),
                     F.sort_array("words").alias("ordered")))

@@ -19,7 +19,7 @@ from streamfold.llm.decontamination import benchmark_matches, best_match
 from streamfold.llm.exact import exact_duplicates
 from streamfold.llm.html import common_lines, extract_main_text, main_text, page_lines
 from streamfold.llm.language_model import language_scores
-from streamfold.llm.lines import drop_repeated_lines, repeated_lines
+from streamfold.llm.lines import _frequency_levels, drop_repeated_lines, repeated_lines
 from streamfold.llm.mixing import mix_sources
 from streamfold.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 from streamfold.llm.substrings import remove_repeats
@@ -98,6 +98,13 @@ def test_repeated_lines(docs, texts, no_docs):
     assert drop_repeated_lines(no_docs).columns == no_docs.columns
 
 
+def test_word_levels_count_every_text(spark):
+    texts = spark.range(60_000).select(F.lit("often").alias("text"))
+    levels = spark.range(1).select(F.array_max(_frequency_levels(texts)).alias("most"),
+                                   F.array_max(_frequency_levels(texts, 20_000)).alias("sampled")).first()
+    assert levels["most"] >> 56 == 1 + int(4 * math.log2(60_001)) > levels["sampled"] >> 56
+
+
 @pytest.mark.parametrize("sample_rows", [1, 1000])
 def test_similar_lines(spark, sample_rows):
     """Made-up lines, each a changed copy of one of a few; how common the words are thought to be changes nothing."""
