@@ -74,6 +74,8 @@ def window_counts(stream: DataFrame, partitions: int, size_ms: int, delay_ms: in
     late rows change them; with ``early``, every batch publishes what it changed. The window leaves the
     state (``open``) when no partition can add to it any more. Rows that come too late are counted in ``too_late``.
     """
+    stream = stream.select("kafka_partition", "kafka_offset", ts)  # a batch is kept while it is counted
+
     def step(batch: DataFrame, state: Tables, batch_id: int) -> tuple[Tables, Tables]:
         before = state["partitions"].agg(F.count("top"), F.min("top")).first()
         ahead = (running_event_max(batch.select("kafka_partition", "kafka_offset", ts), F.col(ts), "__before", include_current=False)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 
 from streamfold.plans import live
 from streamfold.session import scratch_dir
 from streamfold.sources.tables import SCHEMAS
+from streamfold.streaming import folds
 from streamfold.streaming.folds import read_fold
 from streamfold.streaming.runner import run_available
 from tests.test_streaming import BASE, MIN, _write_files
@@ -116,3 +118,12 @@ def test_a_late_view_joins_two_idle_spans(spark):
     fired = {(r["batch_id"], r["user_id"], (r["last_view"] - BASE) // MIN, r["views"]) for r in read_fold(spark, path, "published").collect()}
     assert fired == {(0, "b", 0, 1), (1, "a", 10, 2), (2, "a", 60, 4)}
     assert {(r["user_id"], r["views"]) for r in live.read_idle_notices(spark, path).collect()} == {("a", 4), ("b", 1)}
+
+
+@pytest.mark.parametrize(("job", "columns"), [(lambda s: live.late_updates(s, 1, "out", "checkpoint"), PLACE),
+                                              (lambda s: live.early_counts(s, 1, "out", "checkpoint"), PLACE)])
+def test_a_batch_holds_only_the_columns_that_count(spark, monkeypatch, job, columns):
+    held = []
+    monkeypatch.setattr(folds, "fold_batches", lambda stream, *rest: held.append(stream.columns))
+    job(spark.createDataFrame([], SCHEMAS["page_access"]))
+    assert held == [columns]
