@@ -239,7 +239,8 @@ def idle_notices(pages: DataFrame, path: str, checkpoint: str, parts: int = 32)
     However late a view comes, it counts: it can prolong a span or join two, and the visitor's notices are then
     written anew. Visitors are stored in ``parts`` groups as one row per half hour with views, not as single views.
     """
-    return corrected(pages, "user_id", F.lit(0).cast("long"), 0, F.pmod(F.xxhash64("user_id"), F.lit(parts)), _idle_spans, IDLE,
+    views = pages.select("user_id", "timestamp")  # a batch is kept while it is used
+    return corrected(views, "user_id", F.lit(0).cast("long"), 0, F.pmod(F.xxhash64("user_id"), F.lit(parts)), _idle_spans, IDLE,
                      path, checkpoint, pack=_view_pieces)
 
 

@@ -121,7 +121,8 @@ def test_a_late_view_joins_two_idle_spans(spark):
 
 
 @pytest.mark.parametrize(("job", "columns"), [(lambda s: live.late_updates(s, 1, "out", "checkpoint"), PLACE),
-                                              (lambda s: live.early_counts(s, 1, "out", "checkpoint"), PLACE)])
+                                              (lambda s: live.early_counts(s, 1, "out", "checkpoint"), PLACE),
+                                              (lambda s: live.idle_notices(s, "out", "checkpoint"), ["user_id", "timestamp"])])
 def test_a_batch_holds_only_the_columns_that_count(spark, monkeypatch, job, columns):
     held = []
     monkeypatch.setattr(folds, "fold_batches", lambda stream, *rest: held.append(stream.columns))
