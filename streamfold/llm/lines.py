@@ -10,17 +10,22 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamfold.llm.work import SPACES, saved
+from streamfold.llm.work import saved
 
 #: Buckets that word frequencies are counted in to order a line's words from rare to common.
 FREQUENCY_BUCKETS = 1 << 16
+#: Lines with more different words than this have 128 bits of parity instead of 64.
+LONG_LINE = 48
 #: Which text a line stands in, and where.
 PLACE = ("id", "print", "line")
 
 
-def _split_words(text: Column) -> Column:
-    """Lower-case words; white space at either end leaves an empty one."""
-    return F.split(F.lower(text), SPACES)
+def _split_words(line: Column) -> Column:
+    """Lower-case words of a line, with an empty one for each further space. Splitting on a pattern takes longer."""
+    line = F.lower(line)
+    for space in "\t\v\f\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.split(line, " ")
 
 
 def _words(line: Column) -> Column:
@@ -28,6 +33,16 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.array_distinct(F.transform(_split_words(line), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
 
 
+def _numbers(values: list[int]) -> Column:
+    """A constant array of 64-bit numbers."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
+def _at(numbers: Column, place: Column) -> Column:
+    """A number of a constant array. It is never null, and arrays without nulls sort faster."""
+    return F.coalesce(F.get(numbers, place), F.lit(0).cast("bigint"))
+
+
 def _frequency_levels(texts: DataFrame, sample_rows: int | None = None) -> Column:
     """One number per bucket of word hashes, for the highest byte: four times the binary logarithm of how often its words occur.
 
@@ -38,19 +53,20 @@ def _frequency_levels(texts: DataFrame, sample_rows: int | None = None) -> Colum
     """
     if sample_rows is not None:
         texts = texts.sample(min(1.0, sample_rows / max(1, texts.count())), seed=1)
-    words = texts.select(F.explode(_split_words(F.col("text"))).alias("word"))
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = lines.select(F.explode(_split_words(F.col("line"))).alias("word")).filter("word <> ''")
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int").alias("bucket")).count()
     levels = [1 << 56] * FREQUENCY_BUCKETS
     for row in counts.collect():
         levels[row["bucket"]] = min(127, 1 + int(4 * math.log2(1 + row["count"]))) << 56
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+    return _numbers(levels)
 
 
-def _parity(words: Column, second: bool) -> Column:
-    """64 bits, each flipped by the words that hash to it; ``second`` takes only the half of the words with bit 6 set."""
-    one = (lambda w: F.shiftright(w, 6).bitwiseAND(1)) if second else (lambda w: F.lit(1).cast("bigint"))
-    flip = lambda acc, w: acc.bitwiseXOR(F.call_function("shiftleft", one(w), w.bitwiseAND(63).cast("int")))
-    return F.aggregate(words, F.lit(0).cast("bigint"), flip)
+def _parity(words: Column, odd: bool = False) -> Column:
+    """64 bits, each flipped by the words that hash to it; ``odd`` takes only the half of the words with bit 6 set."""
+    bits = [1 << i for i in range(63)] + [-1 << 63]
+    flips = _numbers([0] * 64 + bits if odd else bits * 2)
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda acc, w: acc.bitwiseXOR(F.get(flips, w.bitwiseAND(127))))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8,
@@ -67,7 +83,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     Lines with equal word sets are first joined to one class. With its words
     ordered from rare to common, two similar sets share a word among the first
     few, so classes meet on those; sizes, the places of the shared word and a
-    128-bit parity of each set rule out most others. The classes that are left
+    parity of each set rule out most others. The classes that are left
     are compared in full. Both joins only ask whether a match exists, so large
     groups of similar lines don't multiply.
     How rare a word is comes from all texts; with ``sample_rows``, from about so many. It sets the order alone.
@@ -81,20 +97,21 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     def coded(hashed: Column) -> Column:
         """The hash of a word behind its level, so that rare words sort first."""
-        level = F.get(levels, hashed.bitwiseAND(FREQUENCY_BUCKETS - 1).cast("int"))
+        level = _at(levels, hashed.bitwiseAND(FREQUENCY_BUCKETS - 1))
         return level.bitwiseOR(hashed.bitwiseAND((1 << 56) - 1))
 
     split = texts.select("id", F.xxhash64("text").alias("print"), F.posexplode(F.split("text", "\n")).alias("line", "body"))
     words = F.transform(_words(F.col("body")), coded)
     sets = (split.select(*PLACE, words.alias("words"))
-            .select(*PLACE, F.size("words").alias("size"), _parity(F.col("words"), False).alias("all"), _parity(F.col("words"), True).alias("odd"),
+            .select(*PLACE, F.size("words").alias("size"), _parity(F.col("words")).alias("all"),
+                    F.when(F.size("words") > LONG_LINE, _parity(F.col("words"), odd=True)).alias("odd"),
                     F.sort_array("words").alias("ordered")))
     first_words = (F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).cast("int")
-    lines = saved(sets.select(*PLACE, F.xxhash64("ordered").alias("class"), "size", F.col("all").bitwiseXOR(F.col("odd")).alias("even"), "odd",
+    lines = saved(sets.select(*PLACE, F.xxhash64("ordered").alias("class"), "size", "all", "odd",
                               F.transform(F.slice("ordered", F.lit(1), first_words),
                                           lambda w: w.bitwiseAND(0x7FFFFFFF).cast("int")).alias("prefix")), "lines")
     lines = lines.filter(F.col("size") >= min_words)  # before the write, this would compute all words twice
-    same = ("size", "even", "odd", "prefix")  # equal within a class
+    same = ("size", "all", "odd", "prefix")  # equal within a class
     classes = saved(lines.groupBy("class").agg(F.min(F.struct(*PLACE)).alias("first"), (F.count(F.lit(1)) > 1).alias("again"),
                                                *[F.first(c).alias(c) for c in same]), "line-classes")
 
@@ -104,8 +121,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
 
     both = F.col("x.size") + F.col("y.size")
     least = F.ceil(both * (similarity / (1 + similarity)) - 1e-9)
-    entries = classes.select("class", "size", "even", "odd", F.posexplode("prefix").alias("at", "word"))
-    bits = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("even", "odd"))
+    entries = classes.select("class", "size", "all", "odd", F.posexplode("prefix").alias("at", "word"))
+    flipped, odd = (F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}")) for c in ("all", "odd"))
+    bits = F.coalesce(F.bit_count(flipped.bitwiseXOR(odd)) + F.bit_count(odd), F.bit_count(flipped))
     few_bits = bits <= F.col("x.size") * ((1 - similarity) / similarity) + 1e-9  # true of any similar set; rules out most at once
     may_match = ((bits <= both - 2 * least)
                  & (F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) >= least))

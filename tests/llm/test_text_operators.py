@@ -132,6 +132,27 @@ def test_short_lines_repeat_too(spark):
     assert {(r["doc_id"], r["line"], r["exact"]) for r in found} == {(2, 0, True), (2, 1, False), (3, 0, True)}
 
 
+def test_long_and_oddly_spaced_lines(spark):
+    """Made-up lines of 46 to 56 different words, on both sides of the length from which sets get more parity bits."""
+    rng, rows, sets = random.Random(7), [], []
+    plain = [[f"W{10 * i + j}" for j in rng.sample(range(90), 56)] for i in range(3)]
+    for i in range(60):
+        line = rng.choice(plain)[:rng.randint(46, 56)]
+        line[:rng.randint(0, 8)] = [f"own{i}x{j}" for j in range(rng.randint(0, 8))]
+        sets.append(frozenset(w.lower() for w in line))
+        rows.append((i, "".join(w + rng.choice([" ", "  ", "\t", "\v", "\f", "\r", " \t "]) for w in line)))
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b) - 1e-9
+    want = {i: words in sets[:i] for i, words in enumerate(sets) if any(alike(words, other) for other in sets[:i])}
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["exact"] for r in found} == want and 10 < len(want) < 57
+
+
+def test_word_levels_part_words_at_any_white_space(spark):
+    apart, odd = (spark.createDataFrame([(t,)], "text string") for t in ("a b a c a", " A\tb\r\na \v c\f\f a "))
+    levels = spark.range(1).select(_frequency_levels(apart).alias("apart"), _frequency_levels(odd).alias("odd")).first()
+    assert levels["apart"] == levels["odd"]
+
+
 def test_simhash_groups(docs, texts, no_docs):
     prints = [fingerprint(t) for t in texts]
     assert fingerprint("One\ttwo  THREE") == xxhash.xxh64_intdigest("one two three", 42) and fingerprint(None) == 0
